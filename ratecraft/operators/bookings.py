@@ -17,6 +17,9 @@ from ratecraft.config import CANCELED, COMPLIMENTARY, NO_SHOW, PricingConfig
 from ratecraft.functions.calendar import clipped_days
 from ratecraft.functions.kpis import nightly_rate, revenue_share
 
+# Exact type of summed reservation money values.
+MONEY = "decimal(38,18)"
+
 LINE_KEY = ("booking_id", "guest_id", "price_id", "facility_id", "room_type_id")
 LINE_COLUMNS = ("booking_id", "hotel_id", "arrival_date", "departure_date", "status", "room_count", "guest_id",
                 "night", "price_id", "total_price", "facility_id", "special_offer", "room_type_id", "category")
@@ -88,12 +91,25 @@ def booking_kpis(lines: DataFrame, room_types: DataFrame, cfg: PricingConfig) ->
         "hotel_id", "stay_date", nightly_rate().alias("rate"), revenue_share().alias("share"))
     daily = nights.groupBy("hotel_id", "stay_date").agg(
         F.count(F.lit(1)).alias("no_rooms"),
-        F.avg("rate").alias("avg_rate"),
-        F.sum("rate").alias("sum_rate"),
-        F.sum("share").alias("sum_share"))
+        (exact_sum(F.col("rate")) / F.count("rate")).alias("avg_rate"),
+        exact_sum(F.col("rate")).alias("sum_rate"),
+        exact_sum(F.col("share")).alias("sum_share"))
     return with_kpis(daily, hotel_capacity(room_types))
 
 
+def exact_sum(c: F.Column) -> F.Column:
+    """Sum of money values that does not depend on the order of the rows.
+
+    Rates such as a price split over three nights are not exact doubles, and
+    adding them in partition order can land a total just below a .5 boundary and
+    flip a rounded ADR or revenue. The values are summed as 18-place decimals,
+    which is exact and order-free, and the total is rounded to 9 places, which
+    removes the representation error of the inputs (a third summed three times
+    gives a whole number again). The result is a double.
+    """
+    return F.round(F.sum(c.cast(MONEY)), 9).cast("double")
+
+
 def with_kpis(daily: DataFrame, capacity: DataFrame) -> DataFrame:
     """Final KPI columns from per-day sums and the hotel capacity."""
     cap = F.col("capacity")
