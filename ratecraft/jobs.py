@@ -376,3 +376,70 @@ def kpi_reconciliation(spark: SparkSession, tables_dir: str, as_of: AsOf = None)
 
 __all__ = [name for name, obj in list(globals().items())
            if callable(obj) and not name.startswith("_") and getattr(obj, "__module__", "") == __name__]
+
+
+# --- writes: history, serving table, exports, validation --------------------------------------
+
+def _out(spark: SparkSession, path: str | None, label: str) -> str:
+    from ratecraft.session import new_run_dir
+    return path.rstrip("/") if path else new_run_dir(spark, label)
+
+
+def history_append(spark: SparkSession, tables_dir: str, store_dir: str | None = None, as_of: AsOf = None,
+                   run_time: dt.datetime | None = None) -> DataFrame:
+    """Append this run's price records to the history under the next version; return the history."""
+    from ratecraft.sinks.history_store import HistoryStore
+    t, cfg = _ctx(spark, tables_dir, as_of)
+    store = HistoryStore(spark, _out(spark, store_dir, "history"), base=t.history)
+    version = store.next_version()
+    priced = pr.dynamic_prices_from_tables(t, cfg)
+    records = hs.price_records(priced, rt.pricing_scope(t.hotel, t.room_types), version,
+                               hs.default_run_time(cfg, run_time))
+    store.append(records, version)
+    return store.read()
+
+
+def serving_append(spark: SparkSession, tables_dir: str, serving_dir: str | None = None,
+                   as_of: AsOf = None) -> DataFrame:
+    """Append overlaid priced rows to a new (empty) serving table; return the table."""
+    from ratecraft.sinks.serving_store import ServingStore
+    store = ServingStore(spark, _out(spark, serving_dir, "serving"))
+    store.append(published_overlay(spark, tables_dir, as_of))
+    return store.read()
+
+
+def report_export(spark: SparkSession, tables_dir: str, export_dir: str | None = None,
+                  as_of: AsOf = None) -> DataFrame:
+    """Export the priced rows as CSV with a header, one folder per hotel; return the export read back."""
+    from ratecraft.sinks.export import export_report, read_report
+    from ratecraft.sources.schemas import SERVING
+    from pyspark.sql.types import StructType
+    path = _out(spark, export_dir, "export")
+    priced = dynamic_prices(spark, tables_dir, as_of)
+    export_report(priced, path)
+    types = {f.name: f for f in SERVING.fields}
+    schema = StructType([types[c] for c in pr.PRICED_COLUMNS if c != "hotel_id"] + [types["hotel_id"]])
+    return read_report(spark, path, schema).select(*pr.PRICED_COLUMNS)
+
+
+def pricing_run(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, as_of: AsOf = None,
+                run_time: dt.datetime | None = None) -> DataFrame:
+    """The nightly run; returns the history records it appended.
+
+    ``warehouse_dir`` holds ``history/``, ``serving/`` and ``export/``; the given
+    price-history table is read as the history's existing part.
+    """
+    from ratecraft.plans.run import pricing_run as run
+    from ratecraft.sinks.history_store import HistoryStore
+    from ratecraft.sinks.serving_store import ServingStore
+    t, cfg = _ctx(spark, tables_dir, as_of)
+    root = _out(spark, warehouse_dir, "warehouse")
+    result = run(spark, t, HistoryStore(spark, f"{root}/history", base=t.history),
+                 ServingStore(spark, f"{root}/serving"), f"{root}/export", cfg, run_time)
+    return result.records
+
+
+def input_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Missing required values per table and column; offending rows written to a quarantine folder."""
+    from ratecraft.sources.validation import input_validation as validate
+    return validate(Tables(spark, tables_dir), _out(spark, quarantine_dir, "quarantine"))
