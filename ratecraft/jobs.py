@@ -443,3 +443,31 @@ def input_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str |
     """Missing required values per table and column; offending rows written to a quarantine folder."""
     from ratecraft.sources.validation import input_validation as validate
     return validate(Tables(spark, tables_dir), _out(spark, quarantine_dir, "quarantine"))
+
+
+# --- streams -----------------------------------------------------------------------------------
+
+def snapshot_stream_latest(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                           max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream the snapshot files to completion and return the latest rows per company and stay date."""
+    from ratecraft.streaming.snapshots import read_latest_snapshots, start_latest_snapshots
+    t = Tables(spark, tables_dir)
+    root = _out(spark, work_dir, "snapshot-stream")
+    from ratecraft.sinks.fs import stream_source
+    query = start_latest_snapshots(spark, stream_source(spark, t.path("hotel_booking_room_analysis")), f"{root}/table",
+                                   f"{root}/checkpoint", max_files_per_trigger)
+    query.awaitTermination()
+    return read_latest_snapshots(spark, f"{root}/table")
+
+
+def booking_stream_kpis(spark: SparkSession, tables_dir: str, work_dir: str | None = None, as_of: AsOf = None,
+                        max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream the reservation files to completion and return the daily KPIs per hotel."""
+    from ratecraft.streaming.bookings import read_booking_kpis, start_booking_kpis
+    t, cfg = _ctx(spark, tables_dir, as_of)
+    root = _out(spark, work_dir, "booking-stream")
+    from ratecraft.sinks.fs import stream_source
+    query = start_booking_kpis(spark, stream_source(spark, t.path("hotel_booking")), t, f"{root}/table",
+                               f"{root}/checkpoint", cfg, max_files_per_trigger)
+    query.awaitTermination()
+    return read_booking_kpis(spark, f"{root}/table")

@@ -87,14 +87,18 @@ def booking_kpis(lines: DataFrame, room_types: DataFrame, cfg: PricingConfig) ->
     Rooms count lines (several guests multiply a reservation). Rounding is half
     away from zero and a zero capacity yields NULL ratios.
     """
+    return with_kpis(daily_booking_sums(lines, cfg), hotel_capacity(room_types))
+
+
+def daily_booking_sums(lines: DataFrame, cfg: PricingConfig) -> DataFrame:
+    """Per hotel and night: line count and exact sums of rates and revenue shares."""
     nights = stay_nights(eligible_bookings(lines), cfg).select(
         "hotel_id", "stay_date", nightly_rate().alias("rate"), revenue_share().alias("share"))
-    daily = nights.groupBy("hotel_id", "stay_date").agg(
+    return nights.groupBy("hotel_id", "stay_date").agg(
         F.count(F.lit(1)).alias("no_rooms"),
         (exact_sum(F.col("rate")) / F.count("rate")).alias("avg_rate"),
         exact_sum(F.col("rate")).alias("sum_rate"),
         exact_sum(F.col("share")).alias("sum_share"))
-    return with_kpis(daily, hotel_capacity(room_types))
 
 
 def exact_sum(c: F.Column) -> F.Column:

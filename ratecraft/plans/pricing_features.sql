@@ -23,7 +23,7 @@ g AS (
   WHERE f.year = 2024
 ),
 tiers AS (SELECT DISTINCT hotel_id, revpar, new_cluster FROM demand_tiers)
-SELECT g.*,
+SELECT g.* EXCLUDE (prev),
        CASE WHEN prev IS NULL OR prev = 0 THEN 0.0 ELSE g.no_rooms / prev - 1 END AS daily_cagr,
        t.new_cluster
 FROM (SELECT *, lag(no_rooms) OVER (PARTITION BY hotel_id ORDER BY considered_date, no_rooms, cf_occ,

@@ -28,3 +28,13 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (it leaves a _SUCCESS marker)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def stream_source(spark: SparkSession, path: str) -> str:
+    """A path a file stream can read: a folder as is, a single file as a glob matching it."""
+    return path if is_dir(spark, path) else f"{path.rstrip('/')}*"
