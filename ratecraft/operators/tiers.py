@@ -11,88 +11,99 @@ count). Per hotel the fit is deterministic Lloyd iteration:
 
 Tier = rank of a cluster by the least value among its points (1 = lowest).
 
-The whole fit runs inside Spark as higher-order array functions over one
-array per hotel: the array is a hotel's pricing year (at most a few hundred
-values), so it stays small however large the portfolio grows, and hotels are
-fitted in parallel across partitions. The fit stops early once centroids no
-longer move; a hotel that has not converged after ``max_tier_steps`` fails the
-job rather than returning an unconverged tiering.
+Plan: Spark first reduces each hotel's rows to distinct (value, weight) pairs
+with a partial aggregation that reuses the by-hotel partitioning of the daily
+rows. The iterative fit, which built-in expressions cannot loop to convergence
+cheaply, runs per hotel in a small vectorised numpy helper (``applyInPandas``);
+its input is one hotel's distinct values of one year, a few hundred at most,
+however large the portfolio. The model (centroids and the tier of each) joins
+back on ``hotel_id`` alone, and each row's tier is a plain CASE expression, so
+the row-level work stays in generated code.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from ratecraft.config import PricingConfig
 
 
-def _nearest(v: Column, cents: Column) -> Column:
-    """1-based index of the centroid nearest to v; ties go to the lower index."""
-    return F.aggregate(
-        F.sequence(F.lit(1), F.size(cents)),
-        F.lit(1),
-        lambda best, j: F.when(F.abs(v - F.element_at(cents, j)) < F.abs(v - F.element_at(cents, best)), j)
-        .otherwise(best))
+class NotConverged(RuntimeError):
+    pass
 
 
-def _lloyd_step(cents: Column, values: Column) -> Column:
-    """Centroids after one assignment and update step."""
-    labelled = F.transform(values, lambda v: F.struct(v.alias("v"), _nearest(v, cents).alias("c")))
+def lloyd_1d(values: np.ndarray, weights: np.ndarray, n_tiers: int,
+             max_steps: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fit one group: distinct values with weights -> (centroids, labels, tier per centroid).
 
-    def moved(c: Column, i: Column) -> Column:
-        acc = F.aggregate(
-            labelled,
-            F.struct(F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("n")),
-            lambda a, p: F.when(p["c"] == i + 1,
-                                F.struct((a["s"] + p["v"]).alias("s"), (a["n"] + 1).alias("n")))
-            .otherwise(a))
-        return F.when(acc["n"] == 0, c).otherwise(acc["s"] / acc["n"])
-
-    return F.transform(cents, moved)
-
-
-def fit_centroids(values: Column, n_tiers: int, max_steps: int) -> Column:
-    """struct(c: final centroids, done: converged) for an array of points."""
-    pts = F.filter(values, lambda v: v.isNotNull())
-    k = F.least(F.lit(n_tiers), F.size(F.array_distinct(pts)))
-    lo, hi = F.array_min(pts), F.array_max(pts)
-    init = F.transform(F.sequence(F.lit(1), k),
-                       lambda i: lo + ((i * 2 - 1) / (k * 2)) * (hi - lo))
-    start = F.struct(init.alias("c"), F.lit(False).alias("done"))
-
-    def step(state: Column, _: Column) -> Column:
-        # A one-element aggregate binds the new centroids to a variable so they are computed once.
-        advanced = F.aggregate(
-            F.array(F.lit(0)), _lloyd_step(state["c"], pts), lambda acc, _x: acc,
-            lambda nxt: F.struct(nxt.alias("c"), (nxt == state["c"]).alias("done")))
-        return F.when(state["done"], state).otherwise(advanced)
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(max_steps)), start, step)
-
-
-def tier_labels(values: Column, cents: Column) -> Column:
-    """Tier (1..number of non-empty clusters) of each centroid, by ascending least member."""
-    pts = F.filter(values, lambda v: v.isNotNull())
-    mins = F.transform(
-        cents, lambda c, i: F.array_min(F.filter(pts, lambda v: _nearest(v, cents) == i + 1)))
-    return F.transform(
-        mins, lambda m: F.when(m.isNull(), F.lit(None).cast("int"))
-        .otherwise(F.size(F.filter(mins, lambda o: o.isNotNull() & (o < m))) + 1))
+    Labels are 0-based centroid indices per value; tiers are 1-based, 0 for an
+    empty centroid.
+    """
+    k = min(n_tiers, len(values))
+    lo, hi = values.min(), values.max()
+    i = np.arange(1, k + 1, dtype=np.float64)
+    cents = lo + ((2 * i - 1) / (2 * k)) * (hi - lo)
+    labels = None
+    for _ in range(max_steps):
+        fresh = np.abs(values[:, None] - cents[None, :]).argmin(axis=1)
+        if labels is not None and np.array_equal(fresh, labels):
+            break
+        labels = fresh
+        mass = np.bincount(labels, weights=weights, minlength=k)
+        total = np.bincount(labels, weights=values * weights, minlength=k)
+        cents = np.where(mass > 0, total / np.where(mass > 0, mass, 1.0), cents)
+    else:
+        raise NotConverged(f"no convergence within {max_steps} steps")
+    mins = np.full(k, np.inf)
+    np.minimum.at(mins, labels, values)
+    used = np.isfinite(mins)
+    order = np.argsort(np.where(used, mins, np.inf), kind="stable")
+    tiers = np.zeros(k, dtype=np.int64)
+    tiers[order[: used.sum()]] = np.arange(1, used.sum() + 1)
+    return cents, labels, tiers
+
+
+def _model_schema(by_type) -> StructType:
+    return StructType([StructField("_key", by_type, True),
+                       StructField("centroids", ArrayType(DoubleType()), True),
+                       StructField("tiers", ArrayType(IntegerType()), True)])
 
 
 def hotel_tier_model(df: DataFrame, cfg: PricingConfig, value: str = "revpar",
                      by: str = "hotel_id") -> DataFrame:
-    """Per hotel: final centroids and the tier of each centroid."""
-    fitted = (df.groupBy(by).agg(F.collect_list(value).alias("_pts"))
-              .withColumn("_fit", fit_centroids(F.col("_pts"), cfg.n_tiers, cfg.max_tier_steps)))
-    checked = fitted.withColumn(
-        "_cents",
-        F.when(F.col("_fit.done") | F.col("_fit.c").isNull(), F.col("_fit.c"))
-        .otherwise(F.raise_error(F.concat(F.lit("demand tiers did not converge for "), F.col(by).cast("string")))
-                   .cast("array<double>")))
-    return checked.select(by, F.col("_cents").alias("centroids"),
-                          tier_labels(F.col("_pts"), F.col("_cents")).alias("tiers"))
+    """Per ``by`` group: final centroids and the tier of each centroid."""
+    n_tiers, max_steps = cfg.n_tiers, cfg.max_tier_steps
+    weighted = (df.filter(F.col(value).isNotNull())
+                .groupBy(by, value).agg(F.count(F.lit(1)).alias("_w"))
+                .select(F.col(by).alias("_key"), F.col(value).cast("double").alias("_v"), "_w"))
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_v")
+        cents, _, tiers = lloyd_1d(pdf["_v"].to_numpy(np.float64), pdf["_w"].to_numpy(np.float64),
+                                   n_tiers, max_steps)
+        return pd.DataFrame({"_key": [pdf["_key"].iloc[0]], "centroids": [cents.tolist()],
+                             "tiers": [[int(t) if t > 0 else None for t in tiers]]})
+
+    key_type = df.schema[by].dataType
+    model = weighted.groupBy("_key").applyInPandas(fit, schema=_model_schema(key_type))
+    return model.withColumnRenamed("_key", by)
+
+
+def nearest_index(v: Column, centroids: Column, n_tiers: int) -> Column:
+    """1-based index of the centroid nearest to v (ties to the lower index), as CASE expressions."""
+    best_i: Column = F.lit(1)
+    best_d: Column = F.abs(v - F.try_element_at(centroids, F.lit(1)))
+    for j in range(2, n_tiers + 1):
+        c = F.try_element_at(centroids, F.lit(j))
+        d = F.abs(v - c)
+        closer = c.isNotNull() & (d < best_d)
+        best_i = F.when(closer, F.lit(j)).otherwise(best_i)
+        best_d = F.when(closer, d).otherwise(best_d)
+    return best_i
 
 
 def demand_tiers(df: DataFrame, cfg: PricingConfig, value: str = "revpar", by: str = "hotel_id",
@@ -101,7 +112,8 @@ def demand_tiers(df: DataFrame, cfg: PricingConfig, value: str = "revpar", by: s
     model = hotel_tier_model(df, cfg, value, by)
     joined = df.join(model, by, "left")
     label = F.when(F.col(value).isNull(), F.lit(None).cast("int")).otherwise(
-        F.element_at(F.col("tiers"), _nearest(F.col(value), F.col("centroids"))))
+        F.try_element_at(F.col("tiers"), nearest_index(F.col(value).cast("double"), F.col("centroids"),
+                                                        cfg.n_tiers)))
     return joined.withColumn(out, label.cast("int")).drop("centroids", "tiers")
 
 
