@@ -109,7 +109,12 @@ def nearest_index(v: Column, centroids: Column, n_tiers: int) -> Column:
 def demand_tiers(df: DataFrame, cfg: PricingConfig, value: str = "revpar", by: str = "hotel_id",
                  out: str = "new_cluster") -> DataFrame:
     """Add the demand tier of each row's value, fitted per ``by`` group."""
-    model = hotel_tier_model(df, cfg, value, by)
+    return assign_tiers(df, hotel_tier_model(df, cfg, value, by), cfg, value, by, out)
+
+
+def assign_tiers(df: DataFrame, model: DataFrame, cfg: PricingConfig, value: str = "revpar",
+                 by: str = "hotel_id", out: str = "new_cluster") -> DataFrame:
+    """Add the tier of each row's value under a fitted model (centroids and tiers per group)."""
     joined = df.join(model, by, "left")
     label = F.when(F.col(value).isNull(), F.lit(None).cast("int")).otherwise(
         F.try_element_at(F.col("tiers"), nearest_index(F.col(value).cast("double"), F.col("centroids"),

@@ -27,7 +27,7 @@ from ratecraft.functions.calendar import with_calendar_parts
 from ratecraft.functions.cleaning import fill_missing
 from ratecraft.functions.pricing import bounded_price, damped_index, demand_index, uplift
 from ratecraft.operators.features import daily_growth, filter_future, filter_year, minmax_scale, prior_year_lookup
-from ratecraft.operators.tiers import demand_tiers
+from ratecraft.operators.tiers import assign_tiers, hotel_tier_model
 from ratecraft.plans.demand import DAILY_DEMAND_COLUMNS, attach_previous_week, daily_demand, occupancy_pace
 from ratecraft.sources.tables import Tables
 
@@ -59,7 +59,10 @@ def pricing_features(daily: DataFrame, pace: DataFrame, cfg: PricingConfig) -> D
     looked_up = prior_year_lookup(cleaned)
     year_rows = filter_year(looked_up, cfg.year)
     grown = daily_growth(year_rows)
-    tiered = demand_tiers(grown, cfg)
+    # The tier fit needs only each row's RevPAR, which the joins and windows above do not
+    # change; fitting on the zero-filled daily rows keeps that branch of the plan short.
+    points = filter_year(fill_missing(daily), cfg.year).select("hotel_id", "revpar")
+    tiered = assign_tiers(grown, hotel_tier_model(points, cfg), cfg)
     return tiered.select(*FEATURE_COLUMNS)
 
 
