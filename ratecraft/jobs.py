@@ -374,8 +374,6 @@ def kpi_reconciliation(spark: SparkSession, tables_dir: str, as_of: AsOf = None)
     return rc.kpi_reconciliation(daily, kpis, cfg)
 
 
-__all__ = [name for name, obj in list(globals().items())
-           if callable(obj) and not name.startswith("_") and getattr(obj, "__module__", "") == __name__]
 
 
 # --- writes: history, serving table, exports, validation --------------------------------------
@@ -471,3 +469,28 @@ def booking_stream_kpis(spark: SparkSession, tables_dir: str, work_dir: str | No
                                f"{root}/checkpoint", cfg, max_files_per_trigger)
     query.awaitTermination()
     return read_booking_kpis(spark, f"{root}/table")
+
+
+# --- reports -----------------------------------------------------------------------------------
+
+def price_changes(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Latest against previous stored index per hotel, room type and stay date."""
+    from ratecraft.plans.reports import price_changes as changes
+    t, cfg = _ctx(spark, tables_dir, as_of)
+    return changes(t.history, cfg)
+
+
+def occupancy_pickup(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Occupancy gained over the last week per hotel and future stay date, ranked per hotel."""
+    from ratecraft.plans.reports import occupancy_pickup as pickup
+    return pickup(occupancy_pace(spark, tables_dir, as_of))
+
+
+def booking_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lead-time statistics of reservations per hotel and arrival month."""
+    from ratecraft.plans.reports import booking_lead_times as lead_times
+    return lead_times(Tables(spark, tables_dir).bookings)
+
+
+__all__ = [name for name, obj in list(globals().items())
+           if callable(obj) and not name.startswith("_") and getattr(obj, "__module__", "") == __name__]

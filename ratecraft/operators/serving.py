@@ -42,7 +42,7 @@ def published_overlay_by_position(priced: DataFrame, published: DataFrame) -> Da
     Both sides are numbered per hotel in stay-date order (ties broken by the
     remaining columns); row n of the fresh rows takes the price and index of row n
     of the published prices. A missing or duplicated date shifts every later row,
-    which is the behaviour this mode preserves.
+    which is what this mode is for: reproducing a positional copy exactly.
     """
     order = priced.columns
     left = priced.withColumn("_pos", F.row_number().over(Window.partitionBy("hotel_id").orderBy(*day_order(priced))))

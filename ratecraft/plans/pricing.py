@@ -1,6 +1,6 @@
 """The pricing pipeline: feature table, demand index and bounded dynamic price.
 
-Step order matters and follows the production job:
+Step order matters; moving a filter changes prices:
 
 1. daily demand (both years) with calendar parts, the week-old occupancy and a
    zero fill of every other missing value;

@@ -19,6 +19,8 @@ from ratecraft.sources.tables import Tables, nan_to_null
 from ratecraft.streaming.changelog import ChangelogTable
 
 KEYS = ("hotel_id", "considered_date")
+KPI_SCHEMA = ("hotel_id long, considered_date date, cf_occ double, no_rooms long, cf_adr_by_room double, "
+              "net_room_revenue double, revpar double, inventory_rooms long")
 
 
 def booking_kpi_stream(reservations: DataFrame, tables: Tables, cfg: PricingConfig) -> DataFrame:
@@ -41,8 +43,8 @@ def start_booking_kpis(spark: SparkSession, source: str, tables: Tables, table_p
 
 
 def read_booking_kpis(spark: SparkSession, table_path: str) -> DataFrame:
+    """Current KPI rows of the stream's result table (empty before the first batch)."""
     out = ChangelogTable(spark, table_path, KEYS).read(list(bk.KPI_COLUMNS))
     if out is None:
-        from pyspark.sql.types import StructType
-        return spark.createDataFrame([], StructType([]))
+        return spark.createDataFrame([], KPI_SCHEMA)
     return out

@@ -13,8 +13,11 @@ key and that key's state, never a whole group of the input.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,22 +35,15 @@ COLUMNS = [f.name for f in SNAPSHOT.fields]
 
 
 def _plain(v):
-    if v is None:
+    """A JSON-ready Python value: numpy scalars unwrapped, NaN and pandas NA as None."""
+    if v is None or v is pd.NA:
         return None
-    try:
-        import math
-        if isinstance(v, float) and math.isnan(v):
-            return None
-    except TypeError:
-        pass
-    return v.item() if hasattr(v, "item") else v
+    v = v.item() if hasattr(v, "item") else v
+    return None if isinstance(v, float) and math.isnan(v) else v
 
 
 def keep_latest(key, batches: Iterator, state) -> Iterator:
     """State update for one key: keep the rows at the greatest capture time seen so far."""
-    import numpy as np
-    import pandas as pd
-
     latest, rows = (state.get[0], json.loads(state.get[1])) if state.exists else (None, [])
     changed = False
     for pdf in batches:

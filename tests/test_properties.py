@@ -87,3 +87,14 @@ def test_removing_a_hotel_leaves_other_prices_unchanged(spark):
     others = pr.dynamic_prices(pr.pricing_features(daily, pace, CFG), CFG)
     expected = everyone.filter(F.col("hotel_id") != dropped)
     assert others.exceptAll(expected).count() == 0 and expected.exceptAll(others).count() == 0
+
+
+def test_backfill_equals_single_date_runs(spark):
+    from ratecraft import jobs
+    tables = data_dir("sf0.001")
+    dates = [dt.date(2024, 6, 24), dt.date(2024, 7, 1)]
+    filled = jobs.price_backfill(spark, tables, dates)
+    for d in dates:
+        one = jobs.dynamic_prices(spark, tables, as_of=d)
+        part = filled.filter(F.col("as_of") == F.lit(d)).drop("as_of")
+        assert part.exceptAll(one).count() == 0 and one.exceptAll(part).count() == 0
