@@ -38,9 +38,18 @@ FEATURE_COLUMNS = DAILY_DEMAND_COLUMNS + (
 PRICED_COLUMNS = FEATURE_COLUMNS + ("price_index", "dynamic_price")
 
 
-def demand_inputs(tables: Tables, cfg: PricingConfig) -> tuple[DataFrame, DataFrame]:
-    """Daily demand and occupancy pace of a portfolio."""
+def demand_inputs(tables: Tables, cfg: PricingConfig, checkpoint: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Daily demand and occupancy pace of a portfolio.
+
+    The daily table (one row per hotel and stay date) feeds two branches of the
+    pricing plan, the features and the tier fit, and Spark does not share a
+    sub-plan between branches; without a checkpoint the snapshot reduction, the
+    costliest step, would run twice. The checkpoint goes to the session's shared
+    checkpoint folder and holds only the reduced daily rows.
+    """
     daily = daily_demand(tables.snapshots, tables.hotel, tables.room_types, tables.rates, tables.events, cfg)
+    if checkpoint:
+        daily = daily.checkpoint(eager=True)
     pace = occupancy_pace(tables.snapshots, tables.hotel, tables.room_types, tables.rates, cfg)
     return daily, pace
 

@@ -4,8 +4,8 @@ Order of a run, chosen so that a stopped run can simply be started again:
 
 1. fix the next history version ``V`` (one small aggregation);
 2. compute the published prices of the previous runs and the fresh prices, and
-   checkpoint both to the shared checkpoint folder, so later steps reuse them
-   and none of them sees the rows this run is about to write;
+   write both as staging tables under the run's shared folder, so later steps
+   reuse them and none of them sees the rows this run is about to write;
 3. publish the serving table as generation ``V`` (fresh features, prices from
    the previous run: the serving price lags one run);
 4. export the priced rows;
@@ -30,6 +30,7 @@ from ratecraft.operators import serving as sv
 from ratecraft.plans import pricing as pr
 from ratecraft.plans import published as pb
 from ratecraft.sinks.export import export_report
+from ratecraft.sinks.fs import materialize
 from ratecraft.sinks.history_store import HistoryStore
 from ratecraft.sinks.serving_store import ServingStore
 from ratecraft.sources.tables import Tables
@@ -44,12 +45,14 @@ class RunResult:
 
 
 def pricing_run(spark: SparkSession, tables: Tables, history: HistoryStore, serving: ServingStore,
-                export_root: str, cfg: PricingConfig, run_time: dt.datetime | None = None) -> RunResult:
+                export_root: str, cfg: PricingConfig, run_time: dt.datetime | None = None,
+                staging_root: str | None = None) -> RunResult:
     version = history.next_version()
+    staging = f"{(staging_root or history.root + '/staging').rstrip('/')}/version={version}"
     stored = history.read_full()
-    published = pb.published_prices(stored, tables.room_types, tables.rates, tables.events, tables.coefficients,
-                                    cfg).checkpoint(eager=True)
-    priced = pr.dynamic_prices_from_tables(tables, cfg).checkpoint(eager=True)
+    published = materialize(pb.published_prices(stored, tables.room_types, tables.rates, tables.events,
+                                                 tables.coefficients, cfg), f"{staging}/published")
+    priced = materialize(pr.dynamic_prices_from_tables(tables, cfg), f"{staging}/priced")
 
     generation = serving.publish(sv.published_overlay(priced, published), generation=version)
 

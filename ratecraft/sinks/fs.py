@@ -38,3 +38,14 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 def stream_source(spark: SparkSession, path: str) -> str:
     """A path a file stream can read: a folder as is, a single file as a glob matching it."""
     return path if is_dir(spark, path) else f"{path.rstrip('/')}*"
+
+
+def materialize(df, path: str):
+    """Write ``df`` as a Parquet table at ``path`` (replacing an earlier attempt) and read it back.
+
+    Cuts the lineage like a checkpoint, but the result is an ordinary file table:
+    later reads prune columns, push filters down and give adaptive execution
+    real sizes to plan with. ``path`` should be on shared storage.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

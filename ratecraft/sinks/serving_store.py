@@ -51,26 +51,31 @@ class ServingStore:
         ops.to_serving(table).write.mode("overwrite").parquet(self.path(generation))
         return generation
 
-    def _next(self, generation: int | None) -> tuple[DataFrame, int]:
+    def _next(self, generation: int | None) -> tuple[DataFrame | None, int]:
+        """The generation to build on (None for a new table) and the number to write."""
         if generation is None:
             current = self.latest()
             generation = (current or 0) + 1
         else:
             current = self.latest(below=generation)
-        base = self.read(current) if current is not None else self.spark.createDataFrame([], SERVING)
-        return base, generation
+        return (self.read(current) if current is not None else None), generation
 
     def append(self, batch: DataFrame, generation: int | None = None) -> int:
         """New generation = current rows plus all batch rows."""
         base, g = self._next(generation)
-        return self.write(base.unionByName(ops.to_serving(batch)), g)
+        rows = ops.to_serving(batch)
+        return self.write(rows if base is None else base.unionByName(rows), g)
 
     def update(self, batch: DataFrame, generation: int | None = None) -> int:
         """New generation = current rows with measures overwritten from matching batch rows."""
         base, g = self._next(generation)
-        return self.write(ops.serving_update(base, batch), g)
+        return self.write(self.spark.createDataFrame([], SERVING) if base is None
+                          else ops.serving_update(base, batch), g)
 
     def publish(self, batch: DataFrame, generation: int | None = None) -> int:
-        """New generation: known hotels updated, new hotels appended (routing per hotel)."""
+        """New generation: known hotels updated, new hotels appended (routing per hotel).
+
+        A new table holds no hotel yet, so every batch row is appended.
+        """
         base, g = self._next(generation)
-        return self.write(ops.serving_publish(base, batch), g)
+        return self.write(ops.to_serving(batch) if base is None else ops.serving_publish(base, batch), g)
