@@ -10,9 +10,11 @@ def export_report(priced: DataFrame, path: str) -> None:
     """Write ``priced`` under ``path/hotel_id=<id>/`` as CSV with a header line.
 
     Rows are first gathered by hotel so each hotel folder gets one file rather
-    than one per task; a hotel's priced rows are its future stay dates.
+    than one per task (a hotel's priced rows are its future stay dates), and each
+    file lists its stay dates in order.
     """
     (priced.repartition("hotel_id")
+     .sortWithinPartitions("hotel_id", "considered_date")
      .write.mode("overwrite")
      .partitionBy("hotel_id")
      .option("header", True)
