@@ -29,6 +29,7 @@ from ratecraft.functions.pricing import bounded_price, damped_index, demand_inde
 from ratecraft.operators.features import daily_growth, filter_future, filter_year, minmax_scale, prior_year_lookup
 from ratecraft.operators.tiers import assign_tiers, hotel_tier_model
 from ratecraft.plans.demand import DAILY_DEMAND_COLUMNS, attach_previous_week, daily_demand, occupancy_pace
+from ratecraft.session import ensure_checkpoint_dir
 from ratecraft.sources.tables import Tables
 
 FEATURE_COLUMNS = DAILY_DEMAND_COLUMNS + (
@@ -49,6 +50,7 @@ def demand_inputs(tables: Tables, cfg: PricingConfig, checkpoint: bool = True) -
     """
     daily = daily_demand(tables.snapshots, tables.hotel, tables.room_types, tables.rates, tables.events, cfg)
     if checkpoint:
+        ensure_checkpoint_dir(tables.spark)
         daily = daily.checkpoint(eager=True)
     pace = occupancy_pace(tables.snapshots, tables.hotel, tables.room_types, tables.rates, cfg)
     return daily, pace

@@ -31,27 +31,29 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     return nan_to_null(spark.read.schema(schema).format(fmt).load(path))
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(root: str, name: str, ext: str = "parquet") -> str:
     """Location of a named table inside a folder of tables."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+    return f"{root.rstrip('/')}/{name}.{ext}"
 
 
 class Tables:
-    """The input tables of a portfolio, stored as ``<root>/<name>.parquet``.
+    """The input tables of a portfolio, stored as ``<root>/<name>.<fmt>`` (Parquet by default).
 
-    Attribute access (``tables.hotel``) returns a lazily read DataFrame; nothing
-    is scanned until an action runs.
+    Any file format Spark reads with a schema works (``fmt="orc"``, ...). Attribute
+    access (``tables.hotel``) returns a lazily read DataFrame; nothing is scanned
+    until an action runs.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fmt = fmt
 
     def path(self, name: str) -> str:
-        return table_path(self.root, name)
+        return table_path(self.root, name, self.fmt)
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.path(name), TABLES[name])
+        return read_table(self.spark, self.path(name), TABLES[name], self.fmt)
 
     @property
     def hotel(self) -> DataFrame:

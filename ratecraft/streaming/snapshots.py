@@ -32,6 +32,8 @@ KEYS = ("company_id", "considered_date")
 MEASURES = ("net_room_revenue", "no_rooms", "inventory_rooms", "cf_occ", "cf_adr_by_room")
 STATE = StructType([StructField("latest", LongType()), StructField("rows", StringType())])
 COLUMNS = [f.name for f in SNAPSHOT.fields]
+# The state function returns every column but the room type, which is NULL on all hotel-total rows.
+STATE_OUTPUT = StructType([f for f in SNAPSHOT.fields if f.name != "hotel_booking_room_type_id"])
 
 
 def _plain(v):
@@ -67,7 +69,6 @@ def keep_latest(key, batches: Iterator, state) -> Iterator:
         "company_id": pd.array([company_id] * n, dtype="Int64"),
         "considered_date": [considered_date] * n,
         "created_date": pd.to_datetime(np.full(n, latest, dtype=np.int64), unit="us"),
-        "hotel_booking_room_type_id": pd.array([None] * n, dtype="Int64"),
         "net_room_revenue": pd.array(cols[0], dtype="Float64"),
         "no_rooms": pd.array(cols[1], dtype="Int64"),
         "inventory_rooms": pd.array(cols[2], dtype="Int64"),
@@ -80,9 +81,10 @@ def latest_snapshot_stream(stream: DataFrame) -> DataFrame:
     """Streaming rows: the current latest hotel-total rows of every key changed in a batch."""
     rows = nan_to_null(stream).filter(F.col("hotel_booking_room_type_id").isNull()
                                       & F.col("created_date").isNotNull())
-    return rows.groupBy(*KEYS).applyInPandasWithState(
-        keep_latest, outputStructType=SNAPSHOT, stateStructType=STATE, outputMode="update",
+    latest = rows.groupBy(*KEYS).applyInPandasWithState(
+        keep_latest, outputStructType=STATE_OUTPUT, stateStructType=STATE, outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout)
+    return latest.withColumn("hotel_booking_room_type_id", F.lit(None).cast("long")).select(*COLUMNS)
 
 
 def start_latest_snapshots(spark: SparkSession, source: str, table_path: str, checkpoint: str,
