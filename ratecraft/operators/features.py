@@ -103,3 +103,24 @@ def minmax_scale(df: DataFrame, features: tuple[str, ...], by: str = "hotel_id",
                                    .when(hi == lo, F.lit(0.0))
                                    .otherwise((x - lo) / (hi - lo)))
     return df.withColumns(cols)
+
+
+def scaling_stats(df: DataFrame, features: tuple[str, ...], by: str = "hotel_id") -> DataFrame:
+    """Per ``by`` group: min and range of each feature (range 0 when constant), as ``<x>_min``/``<x>_range``."""
+    aggs = []
+    for name in features:
+        aggs += [F.min(name).alias(f"{name}_min"), (F.max(name) - F.min(name)).alias(f"{name}_range")]
+    return df.groupBy(by).agg(*aggs)
+
+
+def minmax_unscale(scaled: DataFrame, stats: DataFrame, features: tuple[str, ...], by: str = "hotel_id",
+                   prefix: str = "s_") -> DataFrame:
+    """Turn ``s_<x>`` back into original units: s * range + min, with the group's ``scaling_stats``.
+
+    Pipelines keep the original columns next to the scaled ones, so this is for
+    consumers that receive only scaled features.
+    """
+    out = scaled.join(stats, by, "left")
+    cols = {name: F.col(f"{prefix}{name}") * F.col(f"{name}_range") + F.col(f"{name}_min") for name in features}
+    drop = [f"{name}_{part}" for name in features for part in ("min", "range")]
+    return out.withColumns(cols).drop(*drop)

@@ -309,3 +309,15 @@ def test_daily_demand_joins_rates_and_peak(spark):
     assert out[1].base_price == 100.0 and out[1].holiday_power == 3 and out[1].cf_occ == 0.5
     assert out[1].revpar == 50.0 and out[1].days_prior == 41
     assert out[2].base_price is None and out[2].holiday_power is None
+
+
+def test_minmax_unscale_round_trip(spark):
+    rows = [(1, 10.0, 3), (1, 25.0, 3), (1, None, 3), (2, 7.0, 1), (2, 9.5, 4)]
+    df = spark.createDataFrame(rows, "hotel_id long, x double, y long")
+    scaled = ft.minmax_scale(df, ("x", "y")).select("hotel_id", "s_x", "s_y", F.col("x").alias("x0"),
+                                                     F.col("y").alias("y0"))
+    back = ft.minmax_unscale(scaled, ft.scaling_stats(df, ("x", "y")), ("x", "y")).collect()
+    for r in back:
+        assert (r.x is None) == (r.x0 is None)
+        assert r.x is None or r.x == pytest.approx(r.x0)
+        assert r.y == pytest.approx(r.y0)
