@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratecraft.config import PricingConfig, resolve
+from ratecraft.config import SCALED_FEATURES, PricingConfig, resolve
 from ratecraft.functions.calendar import with_calendar_parts
 from ratecraft.functions.cleaning import fill_missing, zero_infinities as _zero_infinities
 from ratecraft.operators import bookings as bk
@@ -203,7 +203,6 @@ def pricing_features(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -
 
 def minmax_scale(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per-hotel min-max scaled demand features of the pricing year."""
-    from ratecraft.config import SCALED_FEATURES
     feats = pricing_features(spark, tables_dir, as_of)
     scaled = ft.minmax_scale(feats, SCALED_FEATURES)
     return scaled.select("hotel_id", "considered_date", *[f"s_{c}" for c in SCALED_FEATURES])
@@ -224,7 +223,6 @@ def tier_summary(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> Da
 
 def demand_tiers_pooled(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Portfolio-wide multi-feature demand tiers."""
-    from ratecraft.config import SCALED_FEATURES
     feats = pricing_features(spark, tables_dir, as_of)
     scaled = ft.minmax_scale(feats, SCALED_FEATURES)
     tiered = tr.demand_tiers_pooled(scaled)
@@ -492,5 +490,12 @@ def booking_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lead_times(Tables(spark, tables_dir).bookings)
 
 
+def rate_card_gaps(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Future stay dates of the pricing year missing from the pricing room type's rate card."""
+    from ratecraft.plans.reports import rate_card_gaps as gaps
+    t, cfg = _ctx(spark, tables_dir, as_of)
+    return gaps(rt.pricing_scope(t.hotel, t.room_types), t.rates, cfg)
+
+
 __all__ = [name for name, obj in list(globals().items())
            if callable(obj) and not name.startswith("_") and getattr(obj, "__module__", "") == __name__]

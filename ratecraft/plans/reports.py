@@ -60,3 +60,20 @@ def booking_lead_times(bookings: DataFrame) -> DataFrame:
         F.avg("lead_days").alias("avg_lead_days"),
         F.percentile("lead_days", 0.5).alias("median_lead_days"),
         F.percentile("lead_days", 0.9).alias("p90_lead_days"))
+
+
+def rate_card_gaps(scope: DataFrame, rates: DataFrame, cfg: PricingConfig) -> DataFrame:
+    """Future stay dates of the pricing year whose pricing room type has no rate-card row.
+
+    Such dates price at 0, so revenue managers fill them before the run. The
+    days come from a per-row generator over each pricing room type (one row per
+    hotel, at most a year of days each), not from a join with a calendar.
+    """
+    from ratecraft.functions.calendar import clipped_days
+
+    rooms = scope.filter(F.col("room_type_id").isNotNull())
+    days = rooms.select("hotel_id", "room_type_id",
+                        F.explode(clipped_days(F.lit(cfg.as_of), F.lit(cfg.year_end), cfg.as_of, cfg.year_end))
+                        .alias("date_day"))
+    card = rates.select("room_type_id", F.col("base_date").alias("date_day"))
+    return days.join(card, ["room_type_id", "date_day"], "left_anti").select("hotel_id", "room_type_id", "date_day")

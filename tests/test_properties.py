@@ -98,3 +98,17 @@ def test_backfill_equals_single_date_runs(spark):
         one = jobs.dynamic_prices(spark, tables, as_of=d)
         part = filled.filter(F.col("as_of") == F.lit(d)).drop("as_of")
         assert part.exceptAll(one).count() == 0 and one.exceptAll(part).count() == 0
+
+
+def test_prices_do_not_depend_on_input_order_or_partitioning(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    base = pr.dynamic_prices(pr.pricing_features(*pr.demand_inputs(t, CFG), CFG), CFG)
+
+    def shuffled(df, n):
+        return df.repartition(n).orderBy(F.rand(n))
+
+    daily = dm.daily_demand(shuffled(t.snapshots, 5), shuffled(t.hotel, 3), shuffled(t.room_types, 2),
+                            shuffled(t.rates, 7), shuffled(t.events, 2), CFG).checkpoint(eager=True)
+    pace = dm.occupancy_pace(shuffled(t.snapshots, 3), t.hotel, t.room_types, shuffled(t.rates, 4), CFG)
+    other = pr.dynamic_prices(pr.pricing_features(daily, pace, CFG), CFG)
+    assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
