@@ -3,15 +3,16 @@
 Order of a run, chosen so that a stopped run can simply be started again:
 
 1. fix the next history version ``V`` (one small aggregation);
-2. compute the published prices of the previous runs and the fresh prices, and
-   write both as staging tables under the run's shared folder, so later steps
-   reuse them and none of them sees the rows this run is about to write;
+2. compute the published prices of the previous runs and the fresh prices, as
+   two concurrent Spark jobs, and write both as staging tables under the run's
+   shared folder, so later steps reuse them and none of them sees the rows this
+   run is about to write;
 3. publish the serving table as generation ``V`` (fresh features, prices from
-   the previous run: the serving price lags one run);
-4. export the priced rows;
-5. append the history records as version ``V``; this is the commit point.
+   the previous run: the serving price lags one run) and, concurrently, export
+   the priced rows;
+4. append the history records as version ``V``; this is the commit point.
 
-A rerun before step 5 computes the same ``V`` and overwrites generation ``V``
+A rerun before step 4 computes the same ``V`` and overwrites generation ``V``
 of the serving table, the export and the history partition, so each version
 leaves exactly one generation.
 """
@@ -19,6 +20,7 @@ leaves exactly one generation.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,14 +52,21 @@ def pricing_run(spark: SparkSession, tables: Tables, history: HistoryStore, serv
     version = history.next_version()
     staging = f"{(staging_root or history.root + '/staging').rstrip('/')}/version={version}"
     stored = history.read_full()
-    published = materialize(pb.published_prices(stored, tables.room_types, tables.rates, tables.events,
-                                                 tables.coefficients, cfg), f"{staging}/published")
-    priced = materialize(pr.dynamic_prices_from_tables(tables, cfg), f"{staging}/priced")
+    export_path = f"{export_root.rstrip('/')}/version={version}"
 
-    generation = serving.publish(sv.published_overlay(priced, published), generation=version)
+    # Independent steps run as concurrent Spark jobs so small stages do not leave cores idle.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        published_job = pool.submit(lambda: materialize(
+            pb.published_prices(stored, tables.room_types, tables.rates, tables.events, tables.coefficients, cfg),
+            f"{staging}/published"))
+        priced_job = pool.submit(lambda: materialize(pr.dynamic_prices_from_tables(tables, cfg),
+                                                     f"{staging}/priced"))
+        published, priced = published_job.result(), priced_job.result()
 
-    export_path = f"{export_root.rstrip('/')}/version={version}"
-    export_report(priced, export_path)
+        publish_job = pool.submit(serving.publish, sv.published_overlay(priced, published), version)
+        export_job = pool.submit(export_report, priced, export_path)
+        generation = publish_job.result()
+        export_job.result()
 
     scope = rt.pricing_scope(tables.hotel, tables.room_types)
     records = hs.price_records(priced, scope, version, hs.default_run_time(cfg, run_time))

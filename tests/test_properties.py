@@ -112,3 +112,13 @@ def test_prices_do_not_depend_on_input_order_or_partitioning(spark):
     pace = dm.occupancy_pace(shuffled(t.snapshots, 3), t.hotel, t.room_types, shuffled(t.rates, 4), CFG)
     other = pr.dynamic_prices(pr.pricing_features(daily, pace, CFG), CFG)
     assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
+
+
+def test_pooled_tiers_rise_with_revpar(spark):
+    from ratecraft import jobs
+    pooled = jobs.demand_tiers_pooled(spark, data_dir("sf0.001"))
+    stats = {r.pooled_tier: r.m for r in pooled.groupBy("pooled_tier").agg(F.avg("s_revpar").alias("m")).collect()}
+    assert sorted(stats) == [1, 2, 3]
+    assert stats[1] < stats[2] < stats[3]
+    complete = pooled.dropna(subset=["s_revpar", "s_cf_occ", "s_cf_adr_by_room", "s_no_rooms"])
+    assert complete.filter(F.col("pooled_tier").isNull()).count() == 0
