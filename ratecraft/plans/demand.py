@@ -22,20 +22,18 @@ DAILY_DEMAND_COLUMNS = ("hotel_id", "considered_date", "net_room_revenue", "no_r
                         "max_price", "holiday_power")
 
 
-def daily_demand(snapshots: DataFrame, hotel: DataFrame, room_types: DataFrame, rates: DataFrame,
-                 events: DataFrame, cfg: PricingConfig) -> DataFrame:
-    """Latest hotel-total KPIs per hotel and stay date, with master-room rates and peak event power.
+def daily_demand_base(snapshots: DataFrame, hotel: DataFrame, room_types: DataFrame, rates: DataFrame,
+                      events: DataFrame, cfg: PricingConfig) -> DataFrame:
+    """Daily demand without the lead time: everything that depends on the pricing year only.
 
-    Several master-room rate rows for a date, or tied captures, give several rows
-    for that date. ``holiday_power`` is set only on the single date the hotel's
-    peak names.
+    The as-of date enters daily demand only through ``days_prior``, so replays of
+    several as-of dates in one year can share this table.
     """
     latest = latest_snapshot(snapshot_scope(snapshots, cfg))
     kpis = latest.select(
         "company_id", "considered_date", "net_room_revenue", "no_rooms", "inventory_rooms",
         occupancy_fraction("cf_occ").alias("cf_occ"), "cf_adr_by_room",
-        snapshot_revpar().alias("revpar"),
-        days_until("considered_date", cfg.as_of).alias("days_prior"))
+        snapshot_revpar().alias("revpar"))
     hotels = hotel.select(F.col("id").alias("hotel_id"), "company_id")
     per_hotel = kpis.join(hotels, "company_id", "inner")
 
@@ -46,7 +44,23 @@ def daily_demand(snapshots: DataFrame, hotel: DataFrame, room_types: DataFrame,
     return (per_hotel
             .join(day_rates, ["hotel_id", "considered_date"], "left")
             .join(peak, ["hotel_id", "considered_date"], "left")
-            .select(*DAILY_DEMAND_COLUMNS))
+            .select(*[c for c in DAILY_DEMAND_COLUMNS if c != "days_prior"]))
+
+
+def with_lead_time(base: DataFrame, cfg: PricingConfig) -> DataFrame:
+    """Daily demand from its base: add the signed days from the as-of date to each stay date."""
+    return base.withColumn("days_prior", days_until("considered_date", cfg.as_of)).select(*DAILY_DEMAND_COLUMNS)
+
+
+def daily_demand(snapshots: DataFrame, hotel: DataFrame, room_types: DataFrame, rates: DataFrame,
+                 events: DataFrame, cfg: PricingConfig) -> DataFrame:
+    """Latest hotel-total KPIs per hotel and stay date, with master-room rates and peak event power.
+
+    Several master-room rate rows for a date, or tied captures, give several rows
+    for that date. ``holiday_power`` is set only on the single date the hotel's
+    peak names.
+    """
+    return with_lead_time(daily_demand_base(snapshots, hotel, room_types, rates, events, cfg), cfg)
 
 
 def occupancy_pace(snapshots: DataFrame, hotel: DataFrame, room_types: DataFrame, rates: DataFrame,

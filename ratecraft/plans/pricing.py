@@ -28,7 +28,8 @@ from ratecraft.functions.cleaning import fill_missing
 from ratecraft.functions.pricing import bounded_price, damped_index, demand_index, uplift
 from ratecraft.operators.features import daily_growth, filter_future, filter_year, minmax_scale, prior_year_lookup
 from ratecraft.operators.tiers import assign_tiers, hotel_tier_model
-from ratecraft.plans.demand import DAILY_DEMAND_COLUMNS, attach_previous_week, daily_demand, occupancy_pace
+from ratecraft.plans.demand import (DAILY_DEMAND_COLUMNS, attach_previous_week, daily_demand_base, occupancy_pace,
+                                    with_lead_time)
 from ratecraft.session import ensure_checkpoint_dir
 from ratecraft.sources.tables import Tables
 
@@ -39,19 +40,22 @@ FEATURE_COLUMNS = DAILY_DEMAND_COLUMNS + (
 PRICED_COLUMNS = FEATURE_COLUMNS + ("price_index", "dynamic_price")
 
 
-def demand_inputs(tables: Tables, cfg: PricingConfig, checkpoint: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Daily demand and occupancy pace of a portfolio.
+def demand_base(tables: Tables, cfg: PricingConfig) -> DataFrame:
+    """The year-level daily demand (no lead time), checkpointed to the shared checkpoint folder.
 
-    The daily table (one row per hotel and stay date) feeds two branches of the
-    pricing plan, the features and the tier fit, and Spark does not share a
-    sub-plan between branches; without a checkpoint the snapshot reduction, the
-    costliest step, would run twice. The checkpoint goes to the session's shared
-    checkpoint folder and holds only the reduced daily rows.
+    The daily table feeds two branches of the pricing plan, the features and the
+    tier fit, and Spark does not share a sub-plan between branches; without a
+    checkpoint the snapshot reduction, the costliest step, would run twice. The
+    checkpoint holds only the reduced rows: one per hotel and stay date.
     """
-    daily = daily_demand(tables.snapshots, tables.hotel, tables.room_types, tables.rates, tables.events, cfg)
-    if checkpoint:
-        ensure_checkpoint_dir(tables.spark)
-        daily = daily.checkpoint(eager=True)
+    ensure_checkpoint_dir(tables.spark)
+    base = daily_demand_base(tables.snapshots, tables.hotel, tables.room_types, tables.rates, tables.events, cfg)
+    return base.checkpoint(eager=True)
+
+
+def demand_inputs(tables: Tables, cfg: PricingConfig, base: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Daily demand and occupancy pace of a portfolio; ``base`` reuses a year's ``demand_base``."""
+    daily = with_lead_time(base if base is not None else demand_base(tables, cfg), cfg)
     pace = occupancy_pace(tables.snapshots, tables.hotel, tables.room_types, tables.rates, cfg)
     return daily, pace
 
@@ -97,8 +101,9 @@ def dynamic_prices(features: DataFrame, cfg: PricingConfig) -> DataFrame:
     return filter_future(with_price(features), cfg).select(*PRICED_COLUMNS)
 
 
-def dynamic_prices_from_tables(tables: Tables, cfg: PricingConfig) -> DataFrame:
-    daily, pace = demand_inputs(tables, cfg)
+def dynamic_prices_from_tables(tables: Tables, cfg: PricingConfig, base: DataFrame | None = None) -> DataFrame:
+    """The flagship from input tables; ``base`` reuses a checkpointed year-level daily demand."""
+    daily, pace = demand_inputs(tables, cfg, base)
     return dynamic_prices(pricing_features(daily, pace, cfg), cfg)
 
 
@@ -135,14 +140,17 @@ def backfill_dates(start: dt.date = dt.date(2024, 5, 6), end: dt.date = dt.date(
 def price_backfill(tables: Tables, cfg: PricingConfig, as_of_dates: Iterable[dt.date]) -> DataFrame:
     """Replay the flagship pricing for several as-of dates, one priced set per date.
 
-    Each date is its own plan branch; the branches are unioned into one job, and
-    sub-plans that do not depend on the date (the latest-capture selection, the
-    rate card) are identical across branches, so Spark reuses their shuffles.
+    Daily demand depends on the as-of date only through the lead time, so the
+    snapshot reduction runs once per pricing year and every date of that year
+    reuses its checkpoint. Each date is then its own plan branch, and the
+    branches are unioned into one job.
     """
-    parts = []
+    parts, bases = [], {}
     for as_of in as_of_dates:
         c = cfg.at(as_of)
-        parts.append(dynamic_prices_from_tables(tables, c).withColumn("as_of", F.lit(c.as_of)))
+        if c.year not in bases:
+            bases[c.year] = demand_base(tables, c)
+        parts.append(dynamic_prices_from_tables(tables, c, bases[c.year]).withColumn("as_of", F.lit(c.as_of)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
