@@ -53,6 +53,8 @@ def test_weighted_fit_equals_plain_kmeans(points):
     cents, labels, tiers = lloyd_1d(values, counts.astype(np.float64), 3, 1000)
     tier_of = {v: int(tiers[lab]) for v, lab in zip(values, labels)}
     assert [tier_of[float(p)] for p in points] == plain_kmeans([float(p) for p in points])
+    ordered = [tier_of[v] for v in sorted(tier_of)]
+    assert ordered == sorted(ordered) and ordered[0] == 1
 
 
 @settings(max_examples=5, deadline=None)
