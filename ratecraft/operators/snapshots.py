@@ -8,7 +8,7 @@ Scale notes: every reduction here is keyed by (company_id, considered_date),
 never by company alone, so even a company holding a large share of the rows is
 spread over many keys. The latest-capture selection is a ``rank() == 1`` filter,
 which Spark turns into a partial per-partition group limit before the shuffle,
-and the as-of selections are one partially aggregated ``groupBy``.
+and the as-of selections are partially aggregated before their shuffle.
 """
 
 from __future__ import annotations
@@ -84,15 +84,23 @@ def snapshot_as_of(snapshots: DataFrame, cfg: PricingConfig) -> DataFrame:
 def snapshot_occupancy(snapshots: DataFrame, cfg: PricingConfig) -> DataFrame:
     """Occupancy per company and future stay date at the current and the week-old capture.
 
-    One aggregation: the maximum of struct(capture time, occupancy) picks the latest
-    qualifying capture and, among rows tied at that time, the highest occupancy
-    (NULL occupancy sorts lowest).
+    Keys come from every future row (any room type) through a hash ``distinct``
+    that reads two columns. The occupancies come from hotel-total rows only (that
+    filter reaches the scan): the maximum of struct(capture time, occupancy)
+    picks the latest qualifying capture and, among rows tied at that time, the
+    highest occupancy (NULL occupancy sorts lowest). Room-type rows, which
+    outnumber hotel totals, therefore never enter the sort-based aggregation.
+    Both sides are aggregated by the same key, so the final join needs no
+    further shuffle.
     """
     future = snapshots.filter(F.col("considered_date") >= F.lit(cfg.as_of))
+    keys = future.select("company_id", "considered_date").distinct()
+    known = hotel_total(future).filter(F.to_date(F.col("created_date")) <= F.lit(cfg.as_of))
     point = F.struct(F.col("created_date").alias("t"), F.col("cf_occ").alias("occ"))
-    agg = future.groupBy("company_id", "considered_date").agg(
-        F.max(F.when(_known_by(cfg.as_of), point)).alias("_now"),
-        F.max(F.when(_known_by(cfg.lagged_as_of), point)).alias("_past"))
-    return agg.select("company_id", "considered_date",
-                      (F.col("_now.occ") / 100).alias("occupancy_rates"),
-                      (F.col("_past.occ") / 100).alias("occupancy_rates_past"))
+    lagged = F.to_date(F.col("created_date")) <= F.lit(cfg.lagged_as_of)
+    agg = known.groupBy("company_id", "considered_date").agg(
+        F.max(point).alias("_now"), F.max(F.when(lagged, point)).alias("_past"))
+    return (keys.join(agg, ["company_id", "considered_date"], "left")
+            .select("company_id", "considered_date",
+                    (F.col("_now.occ") / 100).alias("occupancy_rates"),
+                    (F.col("_past.occ") / 100).alias("occupancy_rates_past")))
