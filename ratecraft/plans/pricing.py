@@ -40,16 +40,21 @@ FEATURE_COLUMNS = DAILY_DEMAND_COLUMNS + (
 PRICED_COLUMNS = FEATURE_COLUMNS + ("price_index", "dynamic_price")
 
 
-def demand_base(tables: Tables, cfg: PricingConfig) -> DataFrame:
+def demand_base(tables: Tables, cfg: PricingConfig, latest_snapshots: DataFrame | None = None) -> DataFrame:
     """The year-level daily demand (no lead time), checkpointed to the shared checkpoint folder.
 
+    ``latest_snapshots`` may be a table that already holds only the latest
+    captures (such as the one the snapshot stream maintains); the reduction then
+    has almost nothing left to do, and the result is the same.
+
     The daily table feeds two branches of the pricing plan, the features and the
     tier fit, and Spark does not share a sub-plan between branches; without a
     checkpoint the snapshot reduction, the costliest step, would run twice. The
     checkpoint holds only the reduced rows: one per hotel and stay date.
     """
     ensure_checkpoint_dir(tables.spark)
-    base = daily_demand_base(tables.snapshots, tables.hotel, tables.room_types, tables.rates, tables.events, cfg)
+    snapshots = latest_snapshots if latest_snapshots is not None else tables.snapshots
+    base = daily_demand_base(snapshots, tables.hotel, tables.room_types, tables.rates, tables.events, cfg)
     return base.checkpoint(eager=True)
 
 

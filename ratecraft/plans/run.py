@@ -48,7 +48,8 @@ class RunResult:
 
 def pricing_run(spark: SparkSession, tables: Tables, history: HistoryStore, serving: ServingStore,
                 export_root: str, cfg: PricingConfig, run_time: dt.datetime | None = None,
-                staging_root: str | None = None) -> RunResult:
+                staging_root: str | None = None, latest_snapshots: DataFrame | None = None) -> RunResult:
+    """Run one night; ``latest_snapshots`` optionally replaces the snapshot reduction (see ``demand_base``)."""
     version = history.next_version()
     staging = f"{(staging_root or history.root + '/staging').rstrip('/')}/version={version}"
     stored = history.read_full()
@@ -59,8 +60,9 @@ def pricing_run(spark: SparkSession, tables: Tables, history: HistoryStore, serv
         published_job = pool.submit(lambda: materialize(
             pb.published_prices(stored, tables.room_types, tables.rates, tables.events, tables.coefficients, cfg),
             f"{staging}/published"))
-        priced_job = pool.submit(lambda: materialize(pr.dynamic_prices_from_tables(tables, cfg),
-                                                     f"{staging}/priced"))
+        priced_job = pool.submit(lambda: materialize(
+            pr.dynamic_prices_from_tables(tables, cfg, pr.demand_base(tables, cfg, latest_snapshots)),
+            f"{staging}/priced"))
         published, priced = published_job.result(), priced_job.result()
 
         publish_job = pool.submit(serving.publish, sv.published_overlay(priced, published), version)

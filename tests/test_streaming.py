@@ -94,3 +94,24 @@ def test_booking_stream_matches_batch_after_restart(spark):
     start_booking_kpis(spark, landing, tables, table, ckpt, cfg).awaitTermination()
     expected = jobs.booking_kpis(spark, tables.root)
     assert _same(read_booking_kpis(spark, table), expected)
+
+
+def test_daily_demand_from_the_stream_table_equals_the_batch(spark):
+    # The latest capture of a table that already holds only latest captures is the table itself,
+    # so the stream's result can stand in for the raw snapshots in daily demand.
+    from ratecraft.plans.demand import daily_demand
+    tables = Tables(spark, data_dir("sf0.001"))
+    latest = jobs.snapshot_stream_latest(spark, tables.root)
+    cfg = PricingConfig()
+    from_stream = daily_demand(latest, tables.hotel, tables.room_types, tables.rates, tables.events, cfg)
+    from_raw = daily_demand(tables.snapshots, tables.hotel, tables.room_types, tables.rates, tables.events, cfg)
+    assert _same(from_stream, from_raw)
+
+
+def test_prices_from_the_stream_table_equal_the_batch(spark):
+    from ratecraft.plans import pricing as pr
+    tables = Tables(spark, data_dir("sf0.001"))
+    latest = jobs.snapshot_stream_latest(spark, tables.root)
+    cfg = PricingConfig()
+    via_stream = pr.dynamic_prices_from_tables(tables, cfg, pr.demand_base(tables, cfg, latest))
+    assert _same(via_stream, jobs.dynamic_prices(spark, tables.root))
