@@ -115,3 +115,17 @@ def test_prices_from_the_stream_table_equal_the_batch(spark):
     cfg = PricingConfig()
     via_stream = pr.dynamic_prices_from_tables(tables, cfg, pr.demand_base(tables, cfg, latest))
     assert _same(via_stream, jobs.dynamic_prices(spark, tables.root))
+
+
+def test_changelog_keeps_the_newest_batch_per_key_and_compacts(spark):
+    from ratecraft.streaming.changelog import ChangelogTable
+    work = tempfile.mkdtemp(prefix="ratecraft-log-")
+    log = ChangelogTable(spark, os.path.join(work, "log"), ("k",))
+    schema = "k long, v double"
+    log.write_batch(spark.createDataFrame([(1, 1.0), (2, 2.0)], schema), 0)
+    log.write_batch(spark.createDataFrame([(1, 10.0), (1, 11.0)], schema), 1)
+    log.write_batch(spark.createDataFrame([(1, 10.0), (1, 11.0)], schema), 1)   # a replayed batch
+    current = sorted(tuple(r) for r in log.read(["k", "v"]).collect())
+    assert current == [(1, 10.0), (1, 11.0), (2, 2.0)]
+    compacted = log.compact(["k", "v"], os.path.join(work, "compact"))
+    assert sorted(tuple(r) for r in compacted.collect()) == current
