@@ -56,3 +56,15 @@ def test_no_single_partition_windows(spark):
     for name in ("pricing_features", "dynamic_prices", "latest_price_index"):
         text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
         assert "SinglePartition" not in text, name
+
+
+def test_history_horizon_reaches_the_scan(spark):
+    text = plan_text(jobs.published_prices(spark, data_dir("sf0.001")))
+    assert "GreaterThanOrEqual(date_day,2024-07-01)" in text
+    assert "LessThanOrEqual(date_day,2024-12-31)" in text
+
+
+def test_reservation_joins_shuffle_by_reservation(spark):
+    text = plan_text(jobs.booking_lines(spark, data_dir("sf0.001")))
+    assert "hashpartitioning(booking_id" in text or "BroadcastHashJoin" in text
+    assert "CartesianProduct" not in text
