@@ -11,10 +11,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
+_SHIPPED: set[str] = set()
 
 # Settings every pricing session should carry. Adaptive execution re-plans joins
 # and partition counts from runtime sizes and splits skewed join partitions.
@@ -65,9 +68,42 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one job's outputs."""
-    base = ensure_checkpoint_dir(spark)
-    path = f"{base}/ratecraft-{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """Path of a fresh folder under the shared checkpoint folder; the first write creates it."""
+    return f"{ensure_checkpoint_dir(spark)}/ratecraft-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result as Parquet to shared storage and read it back.
+
+    Cuts the lineage at a table that survives the loss of executors, and gives the
+    planner the table's real size for its choice of joins.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application.
+
+    Functions that run in Python workers refer to their modules by name, so a cluster
+    without the package installed could not load them.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED or not os.path.isdir(PACKAGE_DIR):
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="ratecraft-package-"), "ratecraft.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for folder, _, names in os.walk(PACKAGE_DIR):
+            for name in names:
+                if name.endswith(".py"):
+                    file = os.path.join(folder, name)
+                    out.write(file, os.path.relpath(file, os.path.dirname(PACKAGE_DIR)))
+    context.addPyFile(archive)
+    _SHIPPED.add(context.applicationId)
+
+
+def map_arrow(df: DataFrame, function, schema) -> DataFrame:
+    """``df.mapInArrow`` with this package available on every executor."""
+    ship_package(df.sparkSession)
+    return df.mapInArrow(function, schema)
