@@ -35,20 +35,24 @@ from ratecraft.session import map_arrow, materialise
 
 MAX_BITS = 18
 STRETCH = 256
-RANGE_IDS = 64_000_000
-CACHED_PIECES = 300_000
+RANGE_IDS = 16_000_000
+CACHED_PIECES = 100_000
 
 # Blanks beyond ASCII and separator controls, which tokenizers may or may not count as blanks.
-_RARE_BLANKS = re.compile(r"[\x1c-\x1f\x85\xa0 ᠎ -​    　﻿]")
-_PIECES = re.compile(r" ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")
+_RARE_BLANKS = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
+# A word of Latin letters with its leading blank, if a blank or ASCII punctuation follows; else all up
+# to the next blank; else blanks, of which a single space stays with the word behind it.
+_PIECES = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]++(?=[!-&(-/:-@\[-`{-~ \t-\r]|\Z)"
+                     r"| ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")
 
 
 class Encoder:
     """Token ids of texts, with the ids of frequent pieces kept.
 
-    Byte-level tokenizers never join text across the start of a blank-led word, so such texts
-    are cut there and each distinct piece is encoded once. Other tokenizers, and texts with rare
-    blanks, are encoded whole.
+    Byte-level tokenizers never join text across the start of a blank-led word or between a letter
+    and punctuation, so such texts are cut there and each distinct piece is encoded once. Other
+    tokenizers, and texts with rare blanks, are encoded whole. Pieces not met for a while are
+    forgotten.
     """
 
     def __init__(self, tokenizer: str, dtype: str):
@@ -56,7 +60,7 @@ class Encoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.dtype, self.known = dtype, {}
+        self.dtype, self.known, self.older = dtype, {}, {}
         rules = json.loads(tokenizer)
         before = rules.get("pre_tokenizer") or {}
         self.cut = (rules.get("normalizer") is None and before.get("type") == "ByteLevel"
@@ -64,19 +68,19 @@ class Encoder:
                     and all(token["special"] for token in rules.get("added_tokens", [])))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
-    def __call__(self, text: str) -> bytes:
-        if not self.cut or _RARE_BLANKS.search(text):
-            return self._encode([text])[0]
-        pieces = _PIECES.findall(text)
-        if new := list(set(pieces).difference(self.known)):
-            if len(self.known) > CACHED_PIECES:
-                self.known = {}
-                new = list(set(pieces))
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        pieces = [_PIECES.findall(text) if self.cut and not _RARE_BLANKS.search(text) else [text] for text in texts]
+        if len(self.known) > CACHED_PIECES:
+            self.known, self.older = {}, self.known
+        if missing := set().union(*pieces).difference(self.known):
+            again = missing.intersection(self.older)
+            self.known.update((piece, self.older[piece]) for piece in again)
+            new = list(missing.difference(again))
             self.known.update(zip(new, self._encode(new)))
-        return b"".join(map(self.known.__getitem__, pieces))
+        return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
 
 
 def code_lengths(counts: np.ndarray, limit: int = MAX_BITS) -> np.ndarray:
@@ -156,10 +160,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, d
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = Encoder(tokenizer, dtype), np.array([end_id], dtype).tobytes()
         for batch in batches:
-            ids = [encoder(x or "") + end for x in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], [doc_id, "ids"])
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                ids = [x + end for x in encoder([x or "" for x in part.column(1).to_pylist()])]
+                n_ids = pa.array([len(x) // len(end) for x in ids], pa.int64())
+                yield pa.RecordBatch.from_arrays([part.column(0), n_ids, pa.array(ids, pa.binary())], [doc_id, "n_ids", "ids"])
 
-    plain = StructType([id_field, StructField("ids", BinaryType())])
+    plain = StructType([id_field, StructField("n_ids", LongType()), StructField("ids", BinaryType())])
     encoded = materialise(map_arrow(docs.select(doc_id, text), encode, plain), "token-ids")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,20 +188,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, d
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                texts = part.column(1).to_pylist()
+                texts = part.column(2).to_pylist()
                 first = np.concatenate([[0], np.cumsum([len(x) for x in texts])]) // np.dtype(dtype).itemsize
                 bits, offsets, marks, mark_offsets = compress(np.frombuffer(b"".join(texts), dtype), first, code, length)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(np.diff(first)),
+                    [part.column(0), part.column(1), part.column(3), part.column(4),
                      pa.array([bits[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())], pa.binary()),
                      pa.ListArray.from_arrays(pa.array(mark_offsets, pa.int32()), pa.array(marks))],
-                    [doc_id, "n_ids", "bits", "checkpoints"])
-
-    packed = StructType([id_field, StructField("n_ids", LongType()), StructField("bits", BinaryType()),
-                         StructField("checkpoints", ArrayType(LongType()))])
-    ranges = 1 + int(counts["n"].sum()) // RANGE_IDS
-    local_offsets(map_arrow(encoded, pack, packed), max(ranges, spark.sparkContext.defaultParallelism),
-                  [doc_id, "bits"], "n_ids").write.parquet(f"{path}/ids")
+                    packed.names)
+
+    packed = StructType([id_field, *(StructField(c, kind) for c, kind in (
+        ("n_ids", LongType()), ("key_range", IntegerType()), ("first", LongType()), ("bits", BinaryType()),
+        ("checkpoints", ArrayType(LongType()))))])
+    ranges = max(1 + int(counts["n"].sum()) // RANGE_IDS, spark.sparkContext.defaultParallelism)
+    ordered = local_offsets(encoded, ranges, [doc_id, "ids"], "n_ids")
+    map_arrow(ordered, pack, packed).write.parquet(f"{path}/ids")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
