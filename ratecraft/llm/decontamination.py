@@ -143,7 +143,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 10, doc_i
 def remove_passages(docs: DataFrame, hits: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the words in ``spans`` of ``hits``; ids must be unique."""
     joined = docs.join(hits.filter(F.size("spans") > 0).select(doc_id, F.col("spans").alias("_spans")), doc_id, "left")
-    at, hit = docs.columns.index(text), len(docs.columns)
+    names = docs.columns
+    at, hit = names.index(text), len(names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,6 +159,6 @@ def remove_passages(docs: DataFrame, hits: DataFrame, doc_id: str = "doc_id", te
                     texts[row] = b"".join([*kept, raw[left:]]).decode()
             columns = [*batch.columns[:hit]]
             columns[at] = pa.array(texts, columns[at].type)
-            yield pa.RecordBatch.from_arrays(columns, docs.columns)
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    return map_arrow(joined.select(*docs.columns, "_spans"), cut, docs.schema)
+    return map_arrow(joined.select(*names, "_spans"), cut, docs.schema)
