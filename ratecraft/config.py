@@ -1,7 +1,7 @@
 """Run parameters of the pricing jobs.
 
 Everything a pricing run depends on besides its input tables lives in one frozen
-``PricingConfig``: the as-of date (the run's "today"), the calendar range, the
+``PricingConfig``: the as-of date (the run's "today"), the
 week-old look-back, the number of demand tiers, the index weights and the price
 blend. Operators take the config (or the single values they need) as arguments
 and never read the clock, so a run is reproducible for any past date.
@@ -77,11 +77,8 @@ class PricingConfig:
     """Parameters of one pricing run; defaults reproduce the production settings."""
 
     as_of: dt.date = DEFAULT_AS_OF
-    calendar_start: dt.date = dt.date(2023, 1, 1)
-    calendar_end: dt.date = dt.date(2024, 12, 31)
     lag_days: int = 8
     n_tiers: int = 3
-    max_tier_steps: int = 500
     damp: DampBand = field(default_factory=DampBand)
 
     @property
@@ -102,6 +99,15 @@ class PricingConfig:
         """First stay date of the demand scope: 1 January of the previous year."""
         return dt.date(self.year - 1, 1, 1)
 
+    @property
+    def calendar_start(self) -> dt.date:
+        """First day of the event and stay calendar: it covers the previous year and the pricing year."""
+        return self.scope_start
+
+    @property
+    def calendar_end(self) -> dt.date:
+        return self.year_end
+
     @property
     def lagged_as_of(self) -> dt.date:
         """The as-of date of the week-old occupancy."""

@@ -37,12 +37,12 @@ def bounded_price(index: Column, base: str = "base_price", lo: str = "min_price"
                   hi: str = "max_price") -> Column:
     """Blended rate x index, raised to the floor, then capped, rounded half to even.
 
-    When min exceeds max the cap wins. A NULL index gives a NULL price (Spark's
+    When min exceeds max the cap wins. A NULL or NaN index gives a NULL price (Spark's
     greatest/least would otherwise skip the NULL and return the floor).
     """
     p = blended_rate(base, hi, lo) * index
     clamped = F.least(F.greatest(p, F.col(lo)), F.col(hi))
-    return F.when(p.isNull(), F.lit(None).cast("double")).otherwise(F.bround(clamped, 0))
+    return F.when(p.isNull() | F.isnan(p), F.lit(None).cast("double")).otherwise(F.bround(clamped, 0))
 
 
 def event_price(index: Column, coefficient: Column, base: str = "base_price", lo: str = "min_price",

@@ -66,7 +66,9 @@ def stay_nights(lines: DataFrame, cfg: PricingConfig) -> DataFrame:
     arrival, departure = F.col("arrival_date"), F.col("departure_date")
     last_night = F.when(arrival == departure, arrival).otherwise(F.date_sub(departure, 1))
     nights = clipped_days(arrival, last_night, cfg.calendar_start, cfg.calendar_end)
-    return (lines.filter(arrival <= departure)
+    # The two bounds on single columns reach the reservation scan, ahead of the joins.
+    return (lines.filter((arrival <= F.lit(cfg.calendar_end)) & (departure >= F.lit(cfg.calendar_start)))
+            .filter(arrival <= departure)
             .withColumn("stay_date", F.explode(nights)))
 
 

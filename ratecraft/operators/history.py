@@ -38,12 +38,16 @@ def latest_price_index(history: DataFrame, cfg: PricingConfig) -> DataFrame:
     The time comes from valid rows only, but every row tied at that time returns,
     valid or not. Keys without a valid row give nothing.
     """
-    w = Window.partitionBy(*HISTORY_KEY)
-    latest = F.max(F.when(_valid(), F.col("created_date"))).over(w)
-    return (in_horizon(history, cfg)
-            .withColumn("_latest", latest)
-            .filter(F.col("created_date") == F.col("_latest"))
-            .drop("_latest"))
+    rows = in_horizon(history, cfg)
+    newest_first = Window.partitionBy(*HISTORY_KEY).orderBy(F.col("created_date").desc())
+    # Spark limits the rank inside the map tasks, so earlier runs are dropped before the shuffle.
+    latest = (rows.filter(_valid() & F.col("created_date").isNotNull()).withColumn("_rank", F.rank().over(newest_first))
+              .filter(F.col("_rank") == 1).drop("_rank"))
+    key = [F.col(f"r.{c}").eqNullSafe(F.col(f"l.{c}")) for c in HISTORY_KEY]
+    tied = rows.filter(~_valid()).alias("r").join(
+        latest.select(*HISTORY_KEY, "created_date").alias("l"),
+        [F.col("r.created_date") == F.col("l.created_date"), *key], "left_semi")
+    return latest.unionByName(tied)
 
 
 def next_version(history: DataFrame) -> DataFrame:

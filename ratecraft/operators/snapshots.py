@@ -81,26 +81,31 @@ def snapshot_as_of(snapshots: DataFrame, cfg: PricingConfig) -> DataFrame:
         F.max(F.when(_known_by(cfg.lagged_as_of), F.col("created_date"))).alias("max_created_previous"))
 
 
-def snapshot_occupancy(snapshots: DataFrame, cfg: PricingConfig) -> DataFrame:
-    """Occupancy per company and future stay date at the current and the week-old capture.
+def captured_occupancy(snapshots: DataFrame, cfg: PricingConfig) -> DataFrame:
+    """Occupancy at the current and the week-old capture, for future stay dates with a hotel-total capture.
 
-    Keys come from every future row (any room type) through a hash ``distinct``
-    that reads two columns. The occupancies come from hotel-total rows only (that
-    filter reaches the scan): the maximum of struct(capture time, occupancy)
-    picks the latest qualifying capture and, among rows tied at that time, the
-    highest occupancy (NULL occupancy sorts lowest). Room-type rows, which
-    outnumber hotel totals, therefore never enter the sort-based aggregation.
-    Both sides are aggregated by the same key, so the final join needs no
-    further shuffle.
+    One scan of the hotel-total rows. The maximum of struct(capture time, occupancy)
+    picks the latest qualifying capture and, among rows tied at that time, the highest
+    occupancy (NULL occupancy sorts lowest).
     """
-    future = snapshots.filter(F.col("considered_date") >= F.lit(cfg.as_of))
-    keys = future.select("company_id", "considered_date").distinct()
-    known = hotel_total(future).filter(F.to_date(F.col("created_date")) <= F.lit(cfg.as_of))
+    known = hotel_total(snapshots).filter((F.col("considered_date") >= F.lit(cfg.as_of))
+                                          & (F.to_date(F.col("created_date")) <= F.lit(cfg.as_of)))
     point = F.struct(F.col("created_date").alias("t"), F.col("cf_occ").alias("occ"))
     lagged = F.to_date(F.col("created_date")) <= F.lit(cfg.lagged_as_of)
-    agg = known.groupBy("company_id", "considered_date").agg(
-        F.max(point).alias("_now"), F.max(F.when(lagged, point)).alias("_past"))
-    return (keys.join(agg, ["company_id", "considered_date"], "left")
+    return (known.groupBy("company_id", "considered_date")
+            .agg(F.max(point).alias("_now"), F.max(F.when(lagged, point)).alias("_past"))
             .select("company_id", "considered_date",
                     (F.col("_now.occ") / 100).alias("occupancy_rates"),
                     (F.col("_past.occ") / 100).alias("occupancy_rates_past")))
+
+
+def snapshot_occupancy(snapshots: DataFrame, cfg: PricingConfig) -> DataFrame:
+    """Occupancy per company and future stay date at the current and the week-old capture.
+
+    Keys come from every future row (any room type) through a hash ``distinct`` that
+    reads two columns, the occupancies from hotel-total rows only. Room-type rows, which
+    outnumber hotel totals, therefore never enter the sort-based aggregation.
+    """
+    keys = (snapshots.filter(F.col("considered_date") >= F.lit(cfg.as_of))
+            .select("company_id", "considered_date").distinct())
+    return keys.join(captured_occupancy(snapshots, cfg), ["company_id", "considered_date"], "left")

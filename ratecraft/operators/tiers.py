@@ -23,6 +23,8 @@ the row-level work stays in generated code.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -30,34 +32,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from ratecraft.config import PricingConfig
+from ratecraft.session import ship_package
 
 
-class NotConverged(RuntimeError):
-    pass
-
-
-def lloyd_1d(values: np.ndarray, weights: np.ndarray, n_tiers: int,
-             max_steps: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def lloyd_1d(values: np.ndarray, weights: np.ndarray, n_tiers: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Fit one group: distinct values with weights -> (centroids, labels, tier per centroid).
 
     Labels are 0-based centroid indices per value; tiers are 1-based, 0 for an
-    empty centroid.
+    empty centroid. Should rounding ever make assignments alternate, the fit ends
+    at the first one that comes back.
     """
     k = min(n_tiers, len(values))
     lo, hi = values.min(), values.max()
     i = np.arange(1, k + 1, dtype=np.float64)
     cents = lo + ((2 * i - 1) / (2 * k)) * (hi - lo)
-    labels = None
-    for _ in range(max_steps):
-        fresh = np.abs(values[:, None] - cents[None, :]).argmin(axis=1)
-        if labels is not None and np.array_equal(fresh, labels):
+    seen: set[bytes] = set()
+    while True:
+        labels = np.abs(values[:, None] - cents[None, :]).argmin(axis=1)
+        if labels.tobytes() in seen:
             break
-        labels = fresh
+        seen.add(labels.tobytes())
         mass = np.bincount(labels, weights=weights, minlength=k)
         total = np.bincount(labels, weights=values * weights, minlength=k)
         cents = np.where(mass > 0, total / np.where(mass > 0, mass, 1.0), cents)
-    else:
-        raise NotConverged(f"no convergence within {max_steps} steps")
     mins = np.full(k, np.inf)
     np.minimum.at(mins, labels, values)
     used = np.isfinite(mins)
@@ -76,15 +73,15 @@ def _model_schema(by_type) -> StructType:
 def hotel_tier_model(df: DataFrame, cfg: PricingConfig, value: str = "revpar",
                      by: str = "hotel_id") -> DataFrame:
     """Per ``by`` group: final centroids and the tier of each centroid."""
-    n_tiers, max_steps = cfg.n_tiers, cfg.max_tier_steps
+    n_tiers = cfg.n_tiers
+    ship_package(df.sparkSession)
     weighted = (df.filter(F.col(value).isNotNull())
                 .groupBy(by, value).agg(F.count(F.lit(1)).alias("_w"))
                 .select(F.col(by).alias("_key"), F.col(value).cast("double").alias("_v"), "_w"))
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_v")
-        cents, _, tiers = lloyd_1d(pdf["_v"].to_numpy(np.float64), pdf["_w"].to_numpy(np.float64),
-                                   n_tiers, max_steps)
+        cents, _, tiers = lloyd_1d(pdf["_v"].to_numpy(np.float64), pdf["_w"].to_numpy(np.float64), n_tiers)
         return pd.DataFrame({"_key": [pdf["_key"].iloc[0]], "centroids": [cents.tolist()],
                              "tiers": [[int(t) if t > 0 else None for t in tiers]]})
 
@@ -140,17 +137,22 @@ def demand_tiers_pooled(scaled: DataFrame, k: int = 3, seed: int = 42,
 
     Uses MLlib's distributed KMeans on per-hotel scaled features; clusters are
     relabelled 1..k by ascending mean scaled RevPAR so tier 1 is the weakest demand.
-    Rows with a missing feature get no tier.
+    Rows with a missing feature stay, without a tier. A fit that is still moving after
+    ``max_iter`` turns is reported with a warning.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     complete = scaled.dropna(subset=list(features))
     vec = VectorAssembler(inputCols=list(features), outputCol="_features").transform(complete)
+    missing = scaled.filter(" OR ".join(f"isnull({c}) OR isnan({c})" for c in features))
     model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="_cluster",
                    maxIter=max_iter).fit(vec)
+    if model.summary.numIter >= max_iter:
+        warnings.warn(f"pooled tiers had not settled after {max_iter} turns", stacklevel=2)
     assigned = model.transform(vec)
     centers = model.clusterCenters()
     order = sorted(range(len(centers)), key=lambda i: (float(centers[i][0]), i))
     relabel = F.create_map(*[x for rank, c in enumerate(order) for x in (F.lit(c), F.lit(rank + 1))])
-    return assigned.withColumn("pooled_tier", relabel[F.col("_cluster")].cast("int")).drop("_features", "_cluster")
+    tiered = assigned.withColumn("pooled_tier", relabel[F.col("_cluster")].cast("int")).drop("_features", "_cluster")
+    return tiered.unionByName(missing.withColumn("pooled_tier", F.lit(None).cast("int")))

@@ -15,7 +15,7 @@ from ratecraft.config import PricingConfig
 from ratecraft.functions.kpis import days_until, occupancy_fraction, snapshot_revpar
 from ratecraft.operators.holidays import holiday_peak
 from ratecraft.operators.rates import master_room_rates, pricing_scope
-from ratecraft.operators.snapshots import latest_snapshot, snapshot_occupancy, snapshot_scope
+from ratecraft.operators.snapshots import captured_occupancy, latest_snapshot, snapshot_scope
 
 DAILY_DEMAND_COLUMNS = ("hotel_id", "considered_date", "net_room_revenue", "no_rooms", "inventory_rooms",
                         "cf_occ", "cf_adr_by_room", "revpar", "days_prior", "base_price", "min_price",
@@ -76,7 +76,7 @@ def occupancy_pace(snapshots: DataFrame, hotel: DataFrame, room_types: DataFrame
              .distinct()
              .join(scope, "room_type_id", "inner")
              .select("hotel_id", "company_id", "date_day"))
-    occ = snapshot_occupancy(snapshots, cfg).withColumnRenamed("considered_date", "date_day")
+    occ = captured_occupancy(snapshots, cfg).withColumnRenamed("considered_date", "date_day")
     return (spine.join(occ, ["company_id", "date_day"], "left")
             .select("hotel_id", "date_day", "occupancy_rates", "occupancy_rates_past"))
 

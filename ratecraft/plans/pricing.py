@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.config import SCALED_FEATURES, PricingConfig
 from ratecraft.functions.calendar import with_calendar_parts
-from ratecraft.functions.cleaning import fill_missing
+from ratecraft.functions.cleaning import fill_missing, zero_infinities
 from ratecraft.functions.pricing import bounded_price, damped_index, demand_index, uplift
 from ratecraft.operators.features import daily_growth, filter_future, filter_year, minmax_scale, prior_year_lookup
 from ratecraft.operators.tiers import assign_tiers, hotel_tier_model
@@ -73,8 +73,12 @@ def clean_daily(daily: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def pricing_features(daily: DataFrame, pace: DataFrame, cfg: PricingConfig) -> DataFrame:
-    """Feature table of the pricing year per hotel and stay date."""
-    with_week = attach_previous_week(daily, pace)
+    """Feature table of the pricing year per hotel and stay date.
+
+    Infinite measures count as zero in the features and in the tier fit alike.
+    """
+    daily = zero_infinities(daily)
+    with_week = attach_previous_week(daily, zero_infinities(pace))
     cleaned = clean_daily(with_week, keep=("cf_occ_previous_week",))
     looked_up = prior_year_lookup(cleaned)
     year_rows = filter_year(looked_up, cfg.year)

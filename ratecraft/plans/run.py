@@ -7,14 +7,15 @@ Order of a run, chosen so that a stopped run can simply be started again:
    two concurrent Spark jobs, and write both as staging tables under the run's
    shared folder, so later steps reuse them and none of them sees the rows this
    run is about to write;
-3. publish the serving table as generation ``V`` (fresh features, prices from
+3. publish a new generation of the serving table (fresh features, prices from
    the previous run: the serving price lags one run) and, concurrently, export
    the priced rows;
 4. append the history records as version ``V``; this is the commit point.
 
-A rerun before step 4 computes the same ``V`` and overwrites generation ``V``
-of the serving table, the export and the history partition, so each version
-leaves exactly one generation.
+A rerun before step 4 computes the same ``V``. It keeps the serving generation that the stopped
+run has published, and replaces the export and the history partition, so each version leaves
+exactly one generation. Generations are numbered by the serving table itself: rows that others
+append between two runs stay.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def pricing_run(spark: SparkSession, tables: Tables, history: HistoryStore, serv
             f"{staging}/priced"))
         published, priced = published_job.result(), priced_job.result()
 
-        publish_job = pool.submit(serving.publish, sv.published_overlay(priced, published), version)
+        publish_job = pool.submit(serving.publish, sv.published_overlay(priced, published), run=version)
         export_job = pool.submit(export_report, priced, export_path)
         generation = publish_job.result()
         export_job.result()

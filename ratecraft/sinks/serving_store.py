@@ -1,21 +1,25 @@
 """The serving table, kept as numbered generations on plain Parquet.
 
-Plain Parquet has no in-place update, so every publish writes a complete new
-generation ``<root>/generation=<n>/`` computed from the newest complete
-generation below it and the batch. Readers take the newest complete
-generation; the one being read is never overwritten, and re-publishing the
-same generation number (a rerun of a stopped run) replaces only that attempt.
+Plain Parquet has no in-place update, so every change writes a complete new generation
+``<root>/generation=<n>/``, computed from the newest complete one and the batch. Readers take
+the newest complete generation. Numbers only ever grow and no folder is written twice, so a
+reader's generation stays as it is.
+
+A pricing run adds its history version to the folder name (``generation=<n>.run=<version>``). If
+that run was stopped after publishing and starts again, the generation it left stands.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecraft.operators import serving as ops
 from ratecraft.sinks import fs
 from ratecraft.sources.schemas import SERVING
 
-PREFIX = "generation="
+_NAME = re.compile(r"generation=(\d+)(?:\.run=(\d+))?")
 
 
 class ServingStore:
@@ -23,22 +27,25 @@ class ServingStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _folders(self) -> dict[int, tuple[str, int | None]]:
+        """Path and run of every generation, complete or not."""
+        found = ((name, _NAME.fullmatch(name)) for name in fs.child_dirs(self.spark, self.root))
+        return {int(m[1]): (f"{self.root}/{name}", int(m[2]) if m[2] else None) for name, m in found if m}
+
     def path(self, generation: int) -> str:
-        return f"{self.root}/{PREFIX}{generation}"
+        return self._folders()[generation][0]
 
     def generations(self) -> list[int]:
         """Complete generations, oldest first."""
-        out = []
-        for name in fs.child_dirs(self.spark, self.root):
-            if name.startswith(PREFIX) and name[len(PREFIX):].isdigit():
-                n = int(name[len(PREFIX):])
-                if fs.is_complete(self.spark, self.path(n)):
-                    out.append(n)
-        return sorted(out)
-
-    def latest(self, below: int | None = None) -> int | None:
-        gens = [g for g in self.generations() if below is None or g < below]
-        return gens[-1] if gens else None
+        return sorted(n for n, (path, _) in self._folders().items() if fs.is_complete(self.spark, path))
+
+    def of_run(self, run: int) -> int | None:
+        """The complete generation that a pricing run has left."""
+        complete = self.generations()
+        return next((n for n, (_, own) in self._folders().items() if own == run and n in complete), None)
+
+    def latest(self) -> int | None:
+        return max(self.generations(), default=None)
 
     def read(self, generation: int | None = None) -> DataFrame:
         """A generation (the newest by default); an empty table when there is none."""
@@ -47,35 +54,27 @@ class ServingStore:
             return self.spark.createDataFrame([], SERVING)
         return self.spark.read.schema(SERVING).parquet(self.path(g))
 
-    def write(self, table: DataFrame, generation: int) -> int:
-        ops.to_serving(table).write.mode("overwrite").parquet(self.path(generation))
-        return generation
-
-    def _next(self, generation: int | None) -> tuple[DataFrame | None, int]:
-        """The generation to build on (None for a new table) and the number to write."""
-        if generation is None:
-            current = self.latest()
-            generation = (current or 0) + 1
-        else:
-            current = self.latest(below=generation)
-        return (self.read(current) if current is not None else None), generation
+    def _write(self, table: DataFrame, run: int | None = None) -> int:
+        number = max(self._folders(), default=0) + 1
+        name = f"generation={number}" + (f".run={run}" if run is not None else "")
+        ops.to_serving(table).write.parquet(f"{self.root}/{name}")
+        return number
 
-    def append(self, batch: DataFrame, generation: int | None = None) -> int:
+    def append(self, batch: DataFrame) -> int:
         """New generation = current rows plus all batch rows."""
-        base, g = self._next(generation)
-        rows = ops.to_serving(batch)
-        return self.write(rows if base is None else base.unionByName(rows), g)
+        return self._write(self.read().unionByName(ops.to_serving(batch)))
 
-    def update(self, batch: DataFrame, generation: int | None = None) -> int:
+    def update(self, batch: DataFrame) -> int:
         """New generation = current rows with measures overwritten from matching batch rows."""
-        base, g = self._next(generation)
-        return self.write(self.spark.createDataFrame([], SERVING) if base is None
-                          else ops.serving_update(base, batch), g)
+        return self._write(ops.serving_update(self.read(), batch))
 
-    def publish(self, batch: DataFrame, generation: int | None = None) -> int:
+    def publish(self, batch: DataFrame, run: int | None = None) -> int:
         """New generation: known hotels updated, new hotels appended (routing per hotel).
 
-        A new table holds no hotel yet, so every batch row is appended.
+        A new table holds no hotel yet, so every batch row is appended. ``run`` names the
+        history version of a pricing run; a run publishes once.
         """
-        base, g = self._next(generation)
-        return self.write(ops.to_serving(batch) if base is None else ops.serving_publish(base, batch), g)
+        if run is not None and (done := self.of_run(run)) is not None:
+            return done
+        rows = ops.to_serving(batch) if self.latest() is None else ops.serving_publish(self.read(), batch)
+        return self._write(rows, run)

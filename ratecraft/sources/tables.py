@@ -14,6 +14,9 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from ratecraft.sources.schemas import TABLES
 
+#: Formats whose files state their columns, so that a check costs one footer.
+SELF_DESCRIBING = ("parquet", "orc")
+
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Replace NaN with NULL in every floating column."""
@@ -31,6 +34,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     return nan_to_null(spark.read.schema(schema).format(fmt).load(path))
 
 
+def require_columns(spark: SparkSession, path: str, schema: StructType, fmt: str) -> None:
+    """Fail if the stored table lacks a declared column, which Spark would read as NULL."""
+    missing = set(schema.names).difference(spark.read.format(fmt).load(path).columns)
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+
+
 def table_path(root: str, name: str, ext: str = "parquet") -> str:
     """Location of a named table inside a folder of tables."""
     return f"{root.rstrip('/')}/{name}.{ext}"
@@ -48,11 +58,15 @@ class Tables:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self._checked: set[str] = set()
 
     def path(self, name: str) -> str:
         return table_path(self.root, name, self.fmt)
 
     def read(self, name: str) -> DataFrame:
+        if name not in self._checked and self.fmt in SELF_DESCRIBING:
+            require_columns(self.spark, self.path(name), TABLES[name], self.fmt)
+            self._checked.add(name)
         return read_table(self.spark, self.path(name), TABLES[name], self.fmt)
 
     @property

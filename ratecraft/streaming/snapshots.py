@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ratecraft.session import ship_package
 from ratecraft.sources.schemas import SNAPSHOT
 from ratecraft.sources.tables import nan_to_null
 from ratecraft.streaming.changelog import ChangelogTable
@@ -88,10 +89,16 @@ def latest_snapshot_stream(stream: DataFrame) -> DataFrame:
 
 
 def start_latest_snapshots(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                           max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the stream from a folder (or file pattern) of snapshot Parquet files."""
-    stream = (spark.readStream.schema(SNAPSHOT).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source))
+                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the stream from a folder (or file pattern) of snapshot Parquet files.
+
+    A batch takes all files that have arrived, or ``max_files_per_trigger`` of them.
+    """
+    ship_package(spark)
+    reader = spark.readStream.schema(SNAPSHOT)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(source)
     sink = ChangelogTable(spark, table_path, KEYS)
     writer = (latest_snapshot_stream(stream).writeStream.outputMode("update")
               .foreachBatch(sink.write_batch).option("checkpointLocation", checkpoint))

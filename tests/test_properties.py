@@ -50,7 +50,7 @@ def plain_kmeans(points, n_tiers=3):
 @given(st.lists(st.integers(min_value=-5, max_value=400), min_size=1, max_size=60))
 def test_weighted_fit_equals_plain_kmeans(points):
     values, counts = np.unique(np.array(points, dtype=np.float64), return_counts=True)
-    cents, labels, tiers = lloyd_1d(values, counts.astype(np.float64), 3, 1000)
+    cents, labels, tiers = lloyd_1d(values, counts.astype(np.float64), 3)
     tier_of = {v: int(tiers[lab]) for v, lab in zip(values, labels)}
     assert [tier_of[float(p)] for p in points] == plain_kmeans([float(p) for p in points])
     ordered = [tier_of[v] for v in sorted(tier_of)]

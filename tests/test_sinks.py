@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import data_dir
@@ -88,9 +89,9 @@ def test_rerun_of_a_version_leaves_one_generation(spark):
     serving = ServingStore(spark, f"{root}/serving")
     version = history.next_version()
     batch = jobs.published_overlay(spark, tables.root)
-    serving.publish(batch, generation=version)
-    serving.publish(batch, generation=version)
-    assert serving.generations() == [version]
+    serving.publish(batch, run=version)
+    serving.publish(batch, run=version)
+    assert len(serving.generations()) == 1 and serving.of_run(version) == serving.latest()
     assert serving.read().count() == batch.count()
 
 
@@ -102,3 +103,32 @@ def test_input_validation_quarantines_rows(spark):
     quarantined = spark.read.parquet(f"{root}/hotel_booking_room_analysis")
     assert quarantined.count() >= snap.null_rows
     assert quarantined.filter(F.col("created_date").isNull()).count() == snap.null_rows
+
+
+def _one_hotel(batch, hotel_id):
+    return batch.limit(1).withColumn("hotel_id", F.lit(hotel_id).cast("long"))
+
+
+def test_rows_appended_between_two_runs_stay(spark):
+    tables, root = Tables(spark, data_dir("sf0.001")), _fresh()
+    history, serving = HistoryStore(spark, f"{root}/history"), ServingStore(spark, f"{root}/serving")
+    overlay = jobs.published_overlay(spark, tables.root)
+    for _ in range(3):  # a table that others have kept so far
+        serving.append(_one_hotel(overlay, 900_001))
+    pricing_run(spark, tables, history, serving, f"{root}/export", PricingConfig())
+    assert serving.latest() == 4 and serving.read().filter("hotel_id != 900001").count() > 0
+    serving.append(_one_hotel(overlay, 900_002))
+    pricing_run(spark, tables, history, serving, f"{root}/export", PricingConfig())
+    assert serving.read().filter("hotel_id = 900002").count() == 1
+    assert serving.read().filter("hotel_id = 900001").count() == 3
+
+
+def test_a_run_stopped_before_the_history_append_publishes_once(spark, monkeypatch):
+    tables, root = Tables(spark, data_dir("sf0.001")), _fresh()
+    history, serving = HistoryStore(spark, f"{root}/history"), ServingStore(spark, f"{root}/serving")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(history, "append", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            pricing_run(spark, tables, history, serving, f"{root}/export", PricingConfig())
+    result = pricing_run(spark, tables, history, serving, f"{root}/export", PricingConfig())
+    assert result.version == 1 and serving.generations() == [1]
