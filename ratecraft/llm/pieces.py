@@ -34,7 +34,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StringType, Str
 
 from ratecraft.session import map_arrow
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 LONGEST_SIDE_BY_SIDE = 32
 UNKNOWN_PENALTY = 10.0
 _BLANK = "▁"
@@ -238,8 +238,8 @@ def encode_pieces(docs: DataFrame, model: bytes, best: int = 3, doc_id: str = "d
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = Segmenter(model, best)
         for batch in batches:
-            for at in range(0, batch.num_rows, 2048):
-                part = batch.slice(at, 2048)
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
                 found = segment([x or "" for x in part.column(1).to_pylist()])
                 for i in range(0, part.num_rows, 256):
                     rows = list(itertools.islice(found, 256))
