@@ -8,11 +8,13 @@ Only a local-mode session without the setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import uuid
 import zipfile
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -104,6 +106,22 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_arrow(df: DataFrame, function, schema) -> DataFrame:
-    """``df.mapInArrow`` with this package available on every executor."""
+    """``df.mapInArrow`` with this package available on every executor.
+
+    Spark uses a Python worker for many tasks, so each task hands its freed memory back.
+    """
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def task(batches):
+        yield from function(batches)
+        release_memory()
+
+    return df.mapInArrow(task, schema)
+
+
+def release_memory() -> None:
+    """Return freed memory of this process to the system, where the C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
