@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from ratecraft.session import map_arrow
+from ratecraft.session import map_arrow, materialise
 
 TRAINING_FINDINGS = 20_000
 DICTIONARY_WORDS = 5_000
@@ -86,7 +86,8 @@ def train(findings: DataFrame, label: str = "is_secret") -> RandomForestClassifi
     """Fit the forest to labelled candidates; uses at most ``TRAINING_FINDINGS`` of them, in hashed order."""
     rows = (findings.orderBy(F.xxhash64("value", "features")).limit(TRAINING_FINDINGS)
             .select(array_to_vector("features").alias("features"), F.col(label).cast("double").alias("label")))
-    return RandomForestClassifier(numTrees=20, maxDepth=6, seed=1).fit(rows)
+    # The fit reads its rows many times; written once, the findings are not searched for again.
+    return RandomForestClassifier(numTrees=20, maxDepth=6, seed=1).fit(materialise(rows, "findings"))
 
 
 def secrets(found: DataFrame, model: RandomForestClassificationModel, least: float = 0.5) -> DataFrame:
