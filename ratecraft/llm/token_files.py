@@ -19,40 +19,64 @@ they occur. An empty table gives files without rows.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from ratecraft.llm.ordering import global_offsets, local_offsets
+from ratecraft.llm.text import blocks, utf8
 from ratecraft.session import map_arrow, materialise
 
 MAX_BITS = 18
 STRETCH = 256
 RANGE_IDS = 16_000_000
-CACHED_PIECES = 100_000
+CACHED_PIECES = 250_000
+JOINED_PIECES = 1024
+BLOCK_BYTES = 1 << 22
 
 # Blanks beyond ASCII and separator controls, which tokenizers may or may not count as blanks.
-_RARE_BLANKS = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
-# A word of Latin letters with its leading blank, if a blank or ASCII punctuation follows; else all up
-# to the next blank; else blanks, of which a single space stays with the word behind it.
-_PIECES = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]++(?=[!-&(-/:-@\[-`{-~ \t-\r]|\Z)"
-                     r"| ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")
+_RARE = "\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff"
+_BLANK_LED = re.compile(f" [^ \\t-\\r{_RARE}]+")
+_BLANK, _LETTER, _ACCENTED, _PUNCTUATION = (np.isin(np.arange(256), list(own)) for own in (
+    b" \t\n\v\f\r", string.ascii_letters.encode(), {*range(0x80, 0xC0)} - {0x97, 0xB7},
+    string.punctuation.replace("'", "").encode()))
+
+
+def piece_starts(data: np.ndarray, bounds: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Where the pieces of UTF-8 texts begin; those marked in ``whole`` are one piece each.
+
+    Pieces begin at a blank behind other characters, behind a lone tab or line break, and at
+    punctuation behind a Latin letter.
+    """
+    blank, cut = _BLANK[data], np.zeros(len(data) + 1, bool)
+    letter = _LETTER[data]
+    letter[1:] |= (data[:-1] == 0xC3) & _ACCENTED[data[1:]]
+    cut[1:-1] = (blank[1:] & ~blank[:-1]) | (letter[:-1] & _PUNCTUATION[data[1:]])
+    cut[2:-1] |= ~blank[:-2] & blank[1:-1] & (data[1:-1] != 0x20) & ~blank[2:]
+    for i in np.flatnonzero(whole):
+        cut[bounds[i]:bounds[i + 1]] = False
+    cut[bounds[:-1]] = True
+    return np.flatnonzero(cut[:-1])
 
 
 class Encoder:
     """Token ids of texts, with the ids of frequent pieces kept.
 
     Byte-level tokenizers never join text across the start of a blank-led word or between a letter
-    and punctuation, so such texts are cut there and each distinct piece is encoded once. Other
-    tokenizers, and texts with rare blanks, are encoded whole. Pieces not met for a while are
-    forgotten.
+    and punctuation, so such texts are cut there and each distinct piece is encoded once. New
+    pieces with a leading blank are encoded many at a time and told apart by the bytes that each
+    token stands for. Other tokenizers, and texts with rare blanks, are encoded whole. Pieces not
+    met for a while are forgotten.
     """
 
     def __init__(self, tokenizer: str, dtype: str):
@@ -60,27 +84,74 @@ class Encoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.dtype, self.known, self.older = dtype, {}, {}
+        self.dtype, self.known, self.older = np.dtype(dtype), {}, {}
         rules = json.loads(tokenizer)
-        before = rules.get("pre_tokenizer") or {}
+        before, model = rules.get("pre_tokenizer") or {}, rules["model"]
         self.cut = (rules.get("normalizer") is None and before.get("type") == "ByteLevel"
                     and before.get("use_regex", True) and not before.get("add_prefix_space")
-                    and all(token["special"] for token in rules.get("added_tokens", [])))
+                    and all(token["special"] for token in rules.get("added_tokens", []))
+                    and not model.get("continuing_subword_prefix") and not model.get("end_of_word_suffix")
+                    and sum(len(token) == 1 for token in model["vocab"]) >= 256)
+        if self.cut:  # byte-level tokens are spelled with one character a byte
+            self.n_bytes = np.zeros(max(model["vocab"].values()) + 1, np.int64)
+            self.n_bytes[list(model["vocab"].values())] = list(map(len, model["vocab"]))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        pieces = [_PIECES.findall(text) if self.cut and not _RARE_BLANKS.search(text) else [text] for text in texts]
+    def _encode_joined(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces that each begin with a blank and hold no other."""
+        joined = ["".join(pieces[at:at + JOINED_PIECES]) for at in range(0, len(pieces), JOINED_PIECES)]
+        raw = b"".join(self._encode(joined))
+        token_ends = np.cumsum(self.n_bytes[np.frombuffer(raw, self.dtype)])
+        piece_ends = np.cumsum([len(piece.encode()) for piece in pieces])
+        ends = ((np.searchsorted(token_ends, piece_ends) + 1) * self.dtype.itemsize).tolist()
+        return [raw[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _learn(self, pieces: list[str]) -> None:
         if len(self.known) > CACHED_PIECES:
             self.known, self.older = {}, self.known
-        if missing := set().union(*pieces).difference(self.known):
-            again = missing.intersection(self.older)
-            self.known.update((piece, self.older[piece]) for piece in again)
-            new = list(missing.difference(again))
-            self.known.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
+        missing = set(pieces).difference(self.known)
+        again = missing.intersection(self.older)
+        self.known.update((piece, self.older[piece]) for piece in again)
+        missing -= again
+        if led := list(filter(_BLANK_LED.fullmatch, missing)):
+            self.known.update(zip(led, self._encode_joined(led)))
+        if rest := list(missing.difference(led)):
+            self.known.update(zip(rest, self._encode(rest)))
+
+    def _encode_block(self, data: np.ndarray, bounds: np.ndarray, whole: np.ndarray) -> list[bytes]:
+        starts = piece_starts(data, bounds, whole)
+        offsets = np.append(starts, len(data)).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
+        distinct, number = pieces.dictionary.to_pylist(), pieces.indices.to_numpy()
+        self._learn(distinct)
+        found = list(map(self.known.__getitem__, distinct))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
+        n_ids = sizes[number]
+        ends = np.concatenate([[0], np.cumsum(n_ids)])
+        places = np.repeat((np.cumsum(sizes) - sizes)[number] - ends[:-1], n_ids) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(found), self.dtype)[places]
+        first = ends[np.searchsorted(starts, bounds)].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(first, first[1:])]
+
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each text of a column; a null counts as empty."""
+        texts = pc.fill_null(texts, "")
+        if not self.cut:
+            yield from self._encode(texts.to_pylist())
+            return
+        data, bounds = utf8(texts)
+        whole = pc.match_substring_regex(texts, f"[{_RARE}]").to_numpy(zero_copy_only=False)
+        for a, b in blocks(bounds, BLOCK_BYTES):
+            yield from self._encode_block(data[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a], whole[a:b])
+
+
+@functools.lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str, dtype: str) -> Encoder:
+    """The encoder of this process, so that a worker's later tasks know the pieces of its earlier ones."""
+    return Encoder(tokenizer, dtype)
 
 
 def code_lengths(counts: np.ndarray, limit: int = MAX_BITS) -> np.ndarray:
@@ -158,11 +229,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, d
     dtype = "<u2" if largest < 1 << 16 else "<u4"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer, dtype), np.array([end_id], dtype).tobytes()
+        encoder, end = shared_encoder(tokenizer, dtype), np.array([end_id], dtype).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
-                ids = [x + end for x in encoder([x or "" for x in part.column(1).to_pylist()])]
+                ids = [x + end for x in encoder(part.column(1))]
                 n_ids = pa.array([len(x) // len(end) for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column(0), n_ids, pa.array(ids, pa.binary())], [doc_id, "n_ids", "ids"])
 
