@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from ratecraft.llm import exact_dedup, near_dedup, pieces, toxicity, warc
 from ratecraft.llm.decontamination import benchmark_hits, remove_passages
 from ratecraft.llm.personal_data import find_spans, personal_data
 from ratecraft.llm.sharding import assign_shards, permute
-from ratecraft.llm.token_files import code_lengths, read_token_files, write_token_files
+from ratecraft.llm.token_files import Encoder, code_lengths, read_token_files, write_token_files
 from ratecraft.session import new_run_dir
 
 WORDS = "river stone cloud amber quiet lantern meadow harbour copper violet winter garden".split()
@@ -99,6 +100,17 @@ def test_token_files_round_trip(spark, docs):
     assert found == expected
 
 
+def test_texts_cut_into_pieces_encode_as_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = Encoder(file.read(), "<u2")
+    assert encoder.cut
+    # Texts of random characters, made up for the test: blanks, rare blanks, accents, signs.
+    draw = random.Random(3)
+    texts = ["".join(draw.choices(" \n\t\r.',5asÉéß×÷中\xa0\u200b-", k=draw.randrange(14))) for _ in range(20_000)]
+    assert list(encoder(pa.array(texts))) == encoder._encode(texts)
+    assert list(encoder(pa.array([None, "", " a"]))) == encoder._encode(["", "", " a"])
+
+
 def test_code_lengths_are_limited_and_complete():
     counts = np.array([2 ** min(i, 60) for i in range(40)])
     lengths = code_lengths(counts, 8)
