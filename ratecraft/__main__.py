@@ -2,9 +2,10 @@
 
     python -m ratecraft list
     python -m ratecraft run dynamic_prices --tables /data/portfolio --as-of 2024-07-01 --output /data/out/prices
-    python -m ratecraft run pricing_run --tables /data/portfolio --as-of 2024-07-01 --warehouse /data/pricing
+    python -m ratecraft run pricing_run --tables /data/portfolio --as-of 2024-07-01 --work-dir /data/pricing
 
-A job's result is written as Parquet to ``--output`` (or shown when omitted).
+A job's result is written as Parquet to the new folder ``--output`` (or shown when omitted). Jobs that
+keep a history, a serving table or stream state keep it in ``--work-dir`` and go on from there next time.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", choices=sorted(_jobs()))
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
-    run.add_argument("--as-of", help="the run's as-of date (YYYY-MM-DD)")
-    run.add_argument("--warehouse", help="output root of pricing_run")
-    run.add_argument("--output", help="write the result as Parquet here")
+    run.add_argument("--as-of", help="the run's as-of date (YYYY-MM-DD); required by jobs that depend on it")
+    run.add_argument("--work-dir", help="folder that the job writes to; required by jobs that keep tables or state")
+    run.add_argument("--output", help="write the result as Parquet to this new folder")
     run.add_argument("--master", help="Spark master, e.g. local[8]; omit under spark-submit")
     args = parser.parse_args(argv)
 
@@ -39,17 +40,20 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:32s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
 
-    spark = build_session(master=args.master)
     fn = _jobs()[args.job]
     params = inspect.signature(fn).parameters
+    folder = next((name for name in params if name.endswith("_dir") and name != "tables_dir"), None)
     kwargs = {}
-    if args.as_of and "as_of" in params:
-        kwargs["as_of"] = args.as_of
-    if args.warehouse and "warehouse_dir" in params:
-        kwargs["warehouse_dir"] = args.warehouse
-    result = fn(spark, args.tables, **kwargs)
+    for option, name, value in (("--as-of", "as_of", args.as_of), ("--work-dir", folder, args.work_dir)):
+        if name in params:
+            if not value:
+                parser.error(f"{args.job} needs {option}")
+            kwargs[name] = value
+        elif value:
+            parser.error(f"{args.job} takes no {option}")
+    result = fn(build_session(master=args.master), args.tables, **kwargs)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(50, truncate=False)
     return 0

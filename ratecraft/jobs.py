@@ -444,7 +444,7 @@ def input_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str |
 # --- streams -----------------------------------------------------------------------------------
 
 def snapshot_stream_latest(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                           max_files_per_trigger: int = 1) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the snapshot files to completion and return the latest rows per company and stay date."""
     from ratecraft.streaming.snapshots import read_latest_snapshots, start_latest_snapshots
     t = Tables(spark, tables_dir)
@@ -457,7 +457,7 @@ def snapshot_stream_latest(spark: SparkSession, tables_dir: str, work_dir: str |
 
 
 def booking_stream_kpis(spark: SparkSession, tables_dir: str, work_dir: str | None = None, as_of: AsOf = None,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the reservation files to completion and return the daily KPIs per hotel."""
     from ratecraft.streaming.bookings import read_booking_kpis, start_booking_kpis
     t, cfg = _ctx(spark, tables_dir, as_of)

@@ -21,6 +21,7 @@ append between two runs stay.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -52,9 +53,11 @@ def pricing_run(spark: SparkSession, tables: Tables, history: HistoryStore, serv
                 staging_root: str | None = None, latest_snapshots: DataFrame | None = None) -> RunResult:
     """Run one night; ``latest_snapshots`` optionally replaces the snapshot reduction (see ``demand_base``)."""
     version = history.next_version()
-    staging = f"{(staging_root or history.root + '/staging').rstrip('/')}/version={version}"
+    # A stopped run is started anew under the same version; each attempt has folders of its own.
+    attempt = f"version={version}-{uuid.uuid4().hex[:12]}"
+    staging = f"{(staging_root or history.root + '/staging').rstrip('/')}/{attempt}"
     stored = history.read_full()
-    export_path = f"{export_root.rstrip('/')}/version={version}"
+    export_path = f"{export_root.rstrip('/')}/{attempt}"
 
     # Independent steps run as concurrent Spark jobs so small stages do not leave cores idle.
     with ThreadPoolExecutor(max_workers=2) as pool:

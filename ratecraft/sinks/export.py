@@ -11,11 +11,11 @@ def export_report(priced: DataFrame, path: str) -> None:
 
     Rows are first gathered by hotel so each hotel folder gets one file rather
     than one per task (a hotel's priced rows are its future stay dates), and each
-    file lists its stay dates in order.
+    file lists its stay dates in order. ``path`` must be new.
     """
     (priced.repartition("hotel_id")
      .sortWithinPartitions("hotel_id", "considered_date")
-     .write.mode("overwrite")
+     .write
      .partitionBy("hotel_id")
      .option("header", True)
      .csv(path))

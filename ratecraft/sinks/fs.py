@@ -41,11 +41,11 @@ def stream_source(spark: SparkSession, path: str) -> str:
 
 
 def materialize(df, path: str):
-    """Write ``df`` as a Parquet table at ``path`` (replacing an earlier attempt) and read it back.
+    """Write ``df`` as a Parquet table at the new folder ``path`` and read it back.
 
     Cuts the lineage like a checkpoint, but the result is an ordinary file table:
     later reads prune columns, push filters down and give adaptive execution
     real sizes to plan with. ``path`` should be on shared storage.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -40,9 +40,9 @@ def missing_counts(df: DataFrame, table: str, columns: tuple[str, ...]) -> DataF
 
 
 def quarantine(df: DataFrame, columns: tuple[str, ...], path: str) -> None:
-    """Write rows lacking any of ``columns`` to ``path``."""
+    """Write rows lacking any of ``columns`` to ``path``, which must be new."""
     missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
-    df.filter(missing).write.mode("overwrite").parquet(path)
+    df.filter(missing).write.parquet(path)
 
 
 def input_validation(tables: Tables, quarantine_root: str,

@@ -31,12 +31,13 @@ def booking_kpi_stream(reservations: DataFrame, tables: Tables, cfg: PricingConf
 
 
 def start_booking_kpis(spark: SparkSession, source: str, tables: Tables, table_path: str, checkpoint: str,
-                       cfg: PricingConfig, max_files_per_trigger: int = 1,
+                       cfg: PricingConfig, max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    stream = (spark.readStream.schema(BOOKING).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source))
+    reader = spark.readStream.schema(BOOKING)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     sink = ChangelogTable(spark, table_path, KEYS)
-    writer = (booking_kpi_stream(stream, tables, cfg).writeStream.outputMode("update")
+    writer = (booking_kpi_stream(reader.parquet(source), tables, cfg).writeStream.outputMode("update")
               .foreachBatch(sink.write_batch).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -43,6 +43,6 @@ class ChangelogTable:
                 .select(*columns))
 
     def compact(self, columns: list[str], path: str) -> DataFrame:
-        """Write the current rows as one plain table at ``path`` and return it."""
-        self.read(columns).write.mode("overwrite").parquet(path)
+        """Write the current rows as one plain table at the new folder ``path`` and return it."""
+        self.read(columns).write.parquet(path)
         return self.spark.read.parquet(path)
