@@ -289,13 +289,25 @@ def test_serving_update_overwrites_with_nulls_and_keeps_calendar(spark):
     assert r.dynamic_price is None and r.month == 7
 
 
-def test_next_version_and_records(spark):
+def test_next_version(spark):
     hist = spark.createDataFrame([(1, 3), (2, 7), (3, None)], "id long, version long")
     assert hs.next_version(hist).collect()[0].version == 8
     empty = spark.createDataFrame([], "id long, version long")
     assert hs.next_version(empty).collect()[0].version == 1
 
 
+def test_price_records_of_hotels_with_a_pricing_room(spark):
+    priced = spark.createDataFrame(
+        [(1, D(2024, 7, 5), 120.0, 0.6, 0.4, 0.95), (2, D(2024, 7, 5), 80.0, 0.5, None, 0.7)],
+        "hotel_id long, considered_date date, cf_adr_by_room double, cf_occ double, cf_occ_previous_week double, "
+        "price_index double")
+    scope = spark.createDataFrame([(1, 10), (2, None)], "hotel_id long, room_type_id long")
+    [r] = hs.price_records(priced, scope, 8, TS(2024, 7, 1, 3)).collect()
+    assert (r.hotel_id, r.room_type_id, r.date_day, r.version) == (1, 10, D(2024, 7, 5), 8)
+    assert (r.adr, r.current_occupancy, r.previous_week_occupancy, r.price_index) == (120.0, 0.6, 0.4, 0.95)
+    assert (r.created_date, r.status, r.dynamic_price) == (TS(2024, 7, 1, 3), "CALCULATED", None)
+
+
 def test_daily_demand_joins_rates_and_peak(spark):
     snaps = spark.createDataFrame([snap(1001, D(2024, 8, 11), TS(2024, 7, 1), 50.0, revenue=500.0, rooms=5,
                                         inventory=10, adr=100.0)], S.SNAPSHOT)
