@@ -48,9 +48,9 @@ def features(value: str, before: str, path: str, dictionary: frozenset[str]) ->
             float(not HARMLESS_WORDS.isdisjoint(words)), float(bool(TEST_PATHS.search(path))), float(path.count("/"))]
 
 
-def frequent_words(docs: DataFrame, text: str = "text", sample: int = 2_000) -> list[str]:
-    """The most frequent words of a bounded sample of documents, as a dictionary of ordinary words."""
-    words = docs.select(text).filter(F.col(text).isNotNull()).limit(sample).select(
+def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
+    """The words that occur in most documents, as a dictionary of ordinary words; of equally frequent ones the first."""
+    words = docs.select(
         F.explode(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))).alias("word"))
     top = words.filter("length(word) > 2").groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS)
     return [row.word for row in top.collect()]

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ratecraft.llm import exact_dedup, near_dedup, pieces, toxicity, warc
+from ratecraft.llm import exact_dedup, near_dedup, pieces, secrets, toxicity, warc
 from ratecraft.llm.decontamination import benchmark_hits, remove_passages
 from ratecraft.llm.personal_data import find_spans, personal_data
 from ratecraft.llm.sharding import assign_shards, permute
@@ -156,6 +156,13 @@ def test_personal_data(spark):
     assert {r.doc_id: len(r.found) for r in personal_data(rows).collect()} | {3: 0} == {1: 0, 2: 0, 3: 0}
 
 
+def test_dictionary_counts_all_documents(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "DICTIONARY_WORDS", 2)
+    rows = [("first file",)] * 2_000 + [("Later, later words",)] * 2_500 + [(None,), ("",)]
+    for order in (rows, rows[::-1]):
+        assert secrets.frequent_words(spark.createDataFrame(order, "text string").coalesce(1)) == ["later", "words"]
+
+
 def test_segmentations_match_an_exhaustive_search():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         segmenter = pieces.Segmenter(file.read(), best=4)
