@@ -4,12 +4,13 @@ Kinds, in the order used for spans that start together:
 
 * ``email``, ``ip`` (four parts up to 255), ``card`` (12 to 19 digits, Luhn checksum) and ``phone``
   (with a leading plus, 9 to 15 digits) are always reported.
-* ``iban`` needs a valid mod-97 checksum.
+* ``iban`` has the length that its country prescribes and a valid mod-97 checksum. Countries that
+  prescribe none may have 15 to 34 characters.
 * ``local_phone`` is a number without a country prefix. Digits alone prove little, so it is
   reported only if a word nearby speaks of telephones.
 
 Spans of one kind don't overlap; the leftmost candidate wins, and one that fails its check is
-skipped as a whole. Places count characters, the end is exclusive. A null or empty text has no
+skipped as a whole, except that an IBAN may start within a failed one. Places count characters, the end is exclusive. A null or empty text has no
 spans. Every input row gives one output row, repeated rows too.
 """
 
@@ -44,11 +45,20 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+(.-])\(?[0-9](?:[ ()/-]{0,2}[0-9]){6,14}(?![0-9])")
 _DIGITS = re.compile(r"[0-9]+")
 _WORD = re.compile(r"\w+")
 
+# Characters of an IBAN without blanks, by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+_ACCOUNT = {length: re.compile(rf"(?: ?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])") for length in set(IBAN_LENGTHS.values())}
+_ANY_ACCOUNT = re.compile(r"(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+
 
 def luhn(digits: str) -> bool:
     total = sum(map(int, digits[-1::-2])) + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
@@ -60,6 +70,16 @@ def mod_97(iban: str) -> bool:
     return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Valid IBANs. The country sets the length, so capitals and numbers that follow are not taken for a part."""
+    floor = 0
+    for m in _IBAN_START.finditer(text):
+        account = _ACCOUNT.get(IBAN_LENGTHS.get(m[0][:2]), _ANY_ACCOUNT).match(text, m.end())
+        if m.start() >= floor and account and mod_97(m[0] + account[0]):
+            floor = account.end()
+            yield m.start(), floor
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Addresses found from their @ signs, so that long runs of letters cost nothing."""
     floor, at = 0, text.find("@")
@@ -94,7 +114,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
         for m in _PHONE.finditer(text) if "+" in text else ():
             if 9 <= sum(map(len, _DIGITS.findall(m[0]))) <= 15:
                 found.append(("phone", *m.span()))
-        found += [("iban", *m.span()) for m in _IBAN.finditer(text) if mod_97(m[0])]
+        found += [("iban", *span) for span in ibans(text)]
         taken = [span[1:] for span in found]
         for m in _LOCAL_PHONE.finditer(text):
             if _near(text, m.start(), "local_phone") and all(m.end() <= a or b <= m.start() for a, b in taken):

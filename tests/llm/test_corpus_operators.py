@@ -156,6 +156,15 @@ def test_personal_data(spark):
     assert {r.doc_id: len(r.found) for r in personal_data(rows).collect()} | {3: 0} == {1: 0, 2: 0, 3: 0}
 
 
+@pytest.mark.parametrize("after", ["", " BIC WESTGB2L", " EUR 500", " I paid", ", DE", " 2024"])
+def test_ibans_end_where_their_country_says(after):
+    # Example numbers of the standard, not real accounts.
+    for iban in ("GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "NO93 8601 1117 947"):
+        text = f"AB12 {iban}{after}"
+        assert [text[a:b] for kind, a, b, _ in find_spans(text) if kind == "iban"] == [iban]
+    assert not [x for x in find_spans(f"GB83 WEST 1234 5698 7654 32{after}") if x[0] == "iban"]
+
+
 def test_dictionary_counts_all_documents(spark, monkeypatch):
     monkeypatch.setattr(secrets, "DICTIONARY_WORDS", 2)
     rows = [("first file",)] * 2_000 + [("Later, later words",)] * 2_500 + [(None,), ("",)]
