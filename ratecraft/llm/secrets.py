@@ -2,8 +2,8 @@
 
 A candidate is a run of 16 or more letters, digits and ``+/_-`` that holds a digit. The forest
 sees the candidate's length, its character classes and how often they change, the share that
-dictionary words cover, the path of the document, and the words before the candidate. It learns
-from labelled findings.
+dictionary words cover, the path of the document, the words before the candidate, and whether it
+is assigned to a name such as ``token`` or ``DB_PASSWORD``. It learns from labelled findings.
 
 A null or empty text has no candidates, a null path is an empty one. Repeated rows are scanned
 as often as they occur.
@@ -37,15 +37,22 @@ SECRET_WORDS = frozenset("token secret password passwd pwd key apikey auth crede
 HARMLESS_WORDS = frozenset("commit sha sha1 sha256 md5 checksum digest hash revision uuid id etag version example sample".split())
 TEST_PATHS = re.compile(r"test|example|sample|fixture|mock|doc", re.I)
 
+# The end of a name that holds secrets (password, DB_PASSWORD, "api-key", accessToken), and an assignment to it.
+_NAME = (rf"(?:(?<![A-Za-z])(?i:{'|'.join(sorted(SECRET_WORDS))})|(?<=[a-z])(?:{'|'.join(sorted(map(str.title, SECRET_WORDS)))}))"
+         r"[\"'\]]*[ \t]*")
+_ASSIGNMENT = re.compile(_NAME + r"[:=]+>?[ \t]*[\"'`]?\Z")
+
 
 def features(value: str, before: str, path: str, dictionary: frozenset[str]) -> list[float]:
+    """What the forest sees of a candidate; the last feature is 1 for values assigned to a secret's name."""
     classes, n = value.translate(_CLASSES), len(value)
     words = re.findall(r"\w+", before.lower())[-3:]
     covered = sum(len(w) for w in _LETTERS.findall(value) if w.lower() in dictionary)
     return [float(n), classes.count("0") / n, classes.count("A") / n, classes.count("a") / n,
             len(_CHANGE.findall(classes)) / n, len(set(value)) / n, float(bool(re.fullmatch(r"[0-9a-f]+", value))), covered / n,
             float(before.rstrip(" \"'").endswith(("=", ":"))), float(not SECRET_WORDS.isdisjoint(words)),
-            float(not HARMLESS_WORDS.isdisjoint(words)), float(bool(TEST_PATHS.search(path))), float(path.count("/"))]
+            float(not HARMLESS_WORDS.isdisjoint(words)), float(bool(TEST_PATHS.search(path))), float(path.count("/")),
+            float(bool(_ASSIGNMENT.search(before)))]
 
 
 def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
