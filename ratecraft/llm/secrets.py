@@ -1,6 +1,8 @@
 """Secrets in texts: patterns propose candidates, a random forest removes the false positives.
 
-A candidate is a run of 16 or more letters, digits and ``+/_-`` that holds a digit. The forest
+A candidate is a run of 16 or more letters, digits and ``+/_-`` that holds a digit, or any other
+value that is assigned to a secret's name, such as ``password=...``. A quoted value reaches to the
+closing quote, another one to the next blank, bracket, comma, semicolon or ampersand. The forest
 sees the candidate's length, its character classes and how often they change, the share that
 dictionary words cover, the path of the document, the words before the candidate, and whether it
 is assigned to a name such as ``token`` or ``DB_PASSWORD``. It learns from labelled findings.
@@ -12,6 +14,7 @@ as often as they occur.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -40,9 +43,26 @@ TEST_PATHS = re.compile(r"test|example|sample|fixture|mock|doc", re.I)
 # The end of a name that holds secrets (password, DB_PASSWORD, "api-key", accessToken), and an assignment to it.
 _NAME = (rf"(?:(?<![A-Za-z])(?i:{'|'.join(sorted(SECRET_WORDS))})|(?<=[a-z])(?:{'|'.join(sorted(map(str.title, SECRET_WORDS)))}))"
          r"[\"'\]]*[ \t]*")
+_NAME_END, _SIGN = re.compile(_NAME + r"\Z"), re.compile(r"[:=]+>?")
+_VALUE = re.compile(r"""[ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|["'`]?([^\s"'`,;&()<>{}\[\]]+))""")
 _ASSIGNMENT = re.compile(_NAME + r"[:=]+>?[ \t]*[\"'`]?\Z")
 
 
+def proposed(text: str) -> list[tuple[int, int]]:
+    """Start and end of all candidates in a text, in order."""
+    runs = [m.span() for m in _CANDIDATE.finditer(text) if _DIGIT.search(m[0])]
+    assigned, floor = [], 0
+    for sign in _SIGN.finditer(text):
+        at = sign.start()
+        if at >= floor and _NAME_END.search(text, max(0, at - 40), at) and (value := _VALUE.match(text, sign.end())):
+            start, floor = value.span(value.lastindex)
+            end = start + len(text[start:floor].rstrip(".:"))
+            before = bisect_left(runs, (end,))
+            if end > start and not (before and runs[before - 1][1] > start):
+                assigned.append((start, end))
+    return sorted(runs + assigned)
+
+
 def features(value: str, before: str, path: str, dictionary: frozenset[str]) -> list[float]:
     """What the forest sees of a candidate; the last feature is 1 for values assigned to a secret's name."""
     classes, n = value.translate(_CLASSES), len(value)
@@ -73,11 +93,9 @@ def candidates(docs: DataFrame, dictionary: list[str], doc_id: str = "doc_id", t
             rows, at = [], []
             paths = batch.column(2).to_pylist()
             for i, body in enumerate(batch.column(1).to_pylist()):
-                for m in _CANDIDATE.finditer(body or ""):
-                    if _DIGIT.search(m[0]):
-                        before = body[max(0, m.start() - 40):m.start()]
-                        rows.append((m.start(), m.end(), m[0], features(m[0], before, paths[i] or "", known)))
-                        at.append(i)
+                for a, b in proposed(body or ""):
+                    rows.append((a, b, body[a:b], features(body[a:b], body[max(0, a - 40):a], paths[i] or "", known)))
+                    at.append(i)
             start, end, value, vector = zip(*rows) if rows else ([], [], [], [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at, pa.int64())), pa.array(start, pa.int64()), pa.array(end, pa.int64()),

@@ -165,6 +165,15 @@ def test_ibans_end_where_their_country_says(after):
     assert not [x for x in find_spans(f"GB83 WEST 1234 5698 7654 32{after}") if x[0] == "iban"]
 
 
+def test_values_assigned_to_secret_names_are_candidates():
+    # Made-up credentials.
+    text = 'a=b password=hunter2. {"apiKey": "x y"} monkey=no user=me&pwd=q!7&z=1 token = "0123456789abcdef01" ' \
+           "id 0123456789abcdef99 DB_PASSWORD='correct horse battery staple' secret: commit abc1"
+    assert [text[a:b] for a, b in secrets.proposed(text)] == [
+        "hunter2", "x y", "q!7", "0123456789abcdef01", "0123456789abcdef99", "correct horse battery staple", "commit"]
+    assert len(secrets.proposed("=" * 200_000 + "key=" * 50_000)) == 1
+
+
 def test_dictionary_counts_all_documents(spark, monkeypatch):
     monkeypatch.setattr(secrets, "DICTIONARY_WORDS", 2)
     rows = [("first file",)] * 2_000 + [("Later, later words",)] * 2_500 + [(None,), ("",)]
