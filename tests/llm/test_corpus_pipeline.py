@@ -1,6 +1,7 @@
 """The pipeline's stages on small invented tables whose ids repeat or are missing."""
 
 import random
+import zlib
 
 import pytest
 
@@ -27,3 +28,10 @@ def test_contaminated_text_leaves_others_of_its_id(spark, tmp_path):
     spark.createDataFrame([(1, prose(1))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.createDataFrame([(5, prose(1), "en"), (5, prose(2), "en"), (None, prose(1), "en")], COLUMNS)
     assert [r.text for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()] == [prose(2)]
+
+
+def test_encoding_gives_the_texts_back(spark):
+    rows = [(1, prose(1), "en"), (2, "", "en"), (3, None, "en")]
+    encoded = corpus_pipeline.encode(spark, spark.createDataFrame(rows, COLUMNS), "")
+    assert encoded.columns == ["doc_id", "scores", "segmentations", "decoded_crc32"]
+    assert {r.doc_id: r.decoded_crc32 for r in encoded.collect()} == {i: zlib.crc32((text or "").encode()) for i, text, _ in rows}
