@@ -7,6 +7,8 @@ and the seed. Shard sizes differ by one row at most.
 
 Null keys come first. Rows with equal keys are ordered by their other columns, so repeated
 rows share no slot and swapping them changes nothing. An empty table gives an empty result.
+
+``write_shards`` writes whole documents at their places, each shard in slot order.
 """
 
 from __future__ import annotations
@@ -16,13 +18,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructType
 
+from ratecraft.llm.joins import join_small
 from ratecraft.llm.ordering import RANGE_ROWS, global_offsets, local_offsets
 from ratecraft.llm.text import mix
 from ratecraft.session import map_arrow, materialise
 
 ROUNDS = 6
+FILE_BYTES = 256 << 20
 
 
 def permute(numbers: np.ndarray, count: int, seed: int) -> np.ndarray:
@@ -44,7 +49,7 @@ def permute(numbers: np.ndarray, count: int, seed: int) -> np.ndarray:
 def assign_shards(rows: DataFrame, key: str = "doc_id", shards: int = 16, seed: int = 0) -> DataFrame:
     """Add ``shard`` and ``slot`` to narrow rows, one per document.
 
-    Pass the key and small columns only; texts join by key when shards are written.
+    Pass the key and small columns only; ``write_shards`` joins the texts.
     """
     rows = materialise(rows.selectExpr("*", "1 AS _one"), "shard-rows")
     count = rows.count()
@@ -61,3 +66,34 @@ def assign_shards(rows: DataFrame, key: str = "doc_id", shards: int = 16, seed:
 
     schema = StructType(numbered.schema.fields[:-1]).add("shard", IntegerType()).add("slot", LongType())
     return map_arrow(numbered, place, schema)
+
+
+def write_shards(docs: DataFrame, path: str, key: str = "doc_id", shards: int = 16, seed: int = 0,
+                 file_bytes: int = FILE_BYTES) -> None:
+    """Write all rows of ``docs`` to the new folder ``path``, with their ``slot``.
+
+    Each folder ``shard=<number>/file=<number>`` holds one Parquet file in slot order, and a shard's
+    files follow each other by number. The rows of a file, without its last one, have less than
+    ``file_bytes`` bytes before compression; nested columns count as 8.
+    """
+    # Two hashes of the whole row stand for it, so that repeated keys find their own places.
+    content, row = [x for c in docs.columns for x in (F.col(c), F.col(c).isNull())], ["_a", "_b"]
+    rows = docs.select("*", F.xxhash64(*content).alias("_a"), F.xxhash64(F.lit(1), *content).alias("_b"))
+    size = F.lit(0).cast("long")
+    for field in docs.schema:
+        text = isinstance(field.dataType, (StringType, BinaryType))
+        size += F.coalesce(F.octet_length(field.name), F.lit(0)) if text else F.lit(8)
+    places = materialise(assign_shards(rows.select(key, *row, size.alias("_size")), key, shards, seed), "places")
+    ranges = 1 + places.count() // RANGE_ROWS
+    numbered = materialise(local_offsets(places.drop(key), ranges, ["shard", "slot"], "_size"), "shard-offsets")
+    places = global_offsets(numbered, "_size").select(
+        *row, "shard", "slot", F.floor(F.col("start") / file_bytes).cast("int").alias("file"))
+
+    # Equal rows have several places; one of them is written to all.
+    repeated = materialise(places.groupBy(*row).count().filter("count > 1").select(*row), "repeated-rows")
+    if not repeated.isEmpty():
+        single = join_small(rows, repeated, row, "left_semi").groupBy(*row).agg(
+            F.min(F.struct(*docs.columns)).alias("first")).select(*row, "first.*")
+        rows = join_small(rows, repeated, row, "left_anti").unionByName(single)
+    (rows.join(places, row).drop(*row).repartition("shard", "file").sortWithinPartitions("shard", "file", "slot")
+     .write.partitionBy("shard", "file").parquet(path))

@@ -8,13 +8,14 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ratecraft.llm import exact_dedup, near_dedup, pieces, secrets, toxicity, warc
 from ratecraft.llm.decontamination import benchmark_hits, remove_passages
 from ratecraft.llm.personal_data import find_spans, personal_data
-from ratecraft.llm.sharding import assign_shards, permute
+from ratecraft.llm.sharding import assign_shards, permute, write_shards
 from ratecraft.llm.token_files import Encoder, code_lengths, read_token_files, write_token_files
 from ratecraft.session import new_run_dir
 
@@ -129,6 +130,23 @@ def test_shards(docs):
         assert sorted(permute(np.arange(n), n, 9).tolist()) == list(range(n))
 
 
+def test_shards_are_written_in_slot_order(spark, docs, tmp_path):
+    write_shards(docs, f"{tmp_path}/shards", shards=3, seed=3, file_bytes=500)
+    written = spark.read.parquet(f"{tmp_path}/shards")
+    order = lambda row: tuple((x is not None, x) for x in row)
+    assert sorted(map(tuple, written.select(docs.columns).collect()), key=order) == sorted(corpus(), key=order)
+    places = {(r.doc_id, r.shard, r.slot) for r in assign_shards(docs.select("doc_id"), shards=3, seed=3).collect()}
+    assert {(r.doc_id, r.shard, r.slot) for r in written.collect()} == places
+    for shard in range(3):
+        slots = []
+        for folder in sorted((tmp_path / "shards" / f"shard={shard}").iterdir(), key=lambda x: int(x.name[5:])):
+            file, = folder.glob("*.parquet")
+            rows = pq.ParquetFile(file).read().to_pylist()
+            slots += [row["slot"] for row in rows]
+            assert sum(8 + len((row["text"] or "").encode()) for row in rows[:-1]) < 500
+        assert slots == list(range(len(slots)))
+
+
 def test_benchmark_passages(spark, docs):
     item = " ".join(corpus()[7][1].split()[5:25])
     items = spark.createDataFrame([("b", item.upper()), ("a", "one"), ("c", None), (None, "..."), ("b", item)],
