@@ -27,6 +27,11 @@ def _valid() -> Column:
     return F.col("version").isNotNull() & F.col("price_index").isNotNull()
 
 
+def stored_indexes(history: DataFrame) -> DataFrame:
+    """Rows of all stay dates that carry a version and a price index."""
+    return history.filter(_valid())
+
+
 def history_horizon(history: DataFrame, cfg: PricingConfig) -> DataFrame:
     """Rows of the horizon that carry a version and a price index."""
     return in_horizon(history, cfg).filter(_valid())
@@ -50,6 +55,25 @@ def latest_price_index(history: DataFrame, cfg: PricingConfig) -> DataFrame:
     return latest.unionByName(tied)
 
 
+def fold_latest(rows: DataFrame) -> DataFrame:
+    """Reduce history rows to what later runs can still need, with the flag ``current``.
+
+    Current rows are those at the latest valid capture time of their key, valid or not: the result of
+    ``latest_price_index`` over all stay dates. Invalid rows newer than that are kept beside them, as a
+    valid row of the same time may still arrive and would make them current. Valid rows are limited to
+    the newest of each key inside the map tasks, so the first call over a long history shuffles little.
+    """
+    newest_first = Window.partitionBy(*HISTORY_KEY).orderBy(F.col("created_date").desc())
+    valid = rows.filter(_valid()).withColumn("_rank", F.rank().over(newest_first)).filter("_rank = 1").drop("_rank")
+    rows = valid.unionByName(rows.filter(~_valid()))
+    key = Window.partitionBy(*HISTORY_KEY)
+    valid_at, newest = F.max(F.when(_valid(), F.col("created_date"))).over(key), F.max("created_date").over(key)
+    return (rows.withColumns({"_valid_at": valid_at, "_newest": newest})
+            .filter(F.col("created_date").isin(F.col("_valid_at"), F.col("_newest")))
+            .withColumn("current", F.col("created_date").eqNullSafe(F.col("_valid_at")))
+            .drop("_valid_at", "_newest"))
+
+
 def next_version(history: DataFrame) -> DataFrame:
     """One row: the greatest stored version over all hotels plus one, or 1 for an empty history."""
     return history.agg((F.coalesce(F.max("version"), F.lit(0)) + 1).cast("long").alias("version"))

@@ -5,13 +5,17 @@ Plain Parquet has no in-place update, so every change writes a complete new gene
 the newest complete generation. Numbers only ever grow and no folder is written twice, so a
 reader's generation stays as it is.
 
-A pricing run adds its history version to the folder name (``generation=<n>.run=<version>``). If
-that run was stopped after publishing and starts again, the generation it left stands.
+A pricing run adds its history version and an attempt to the folder name
+(``generation=<n>.run=<version>.attempt=<k>``). If the run was stopped after publishing and is started
+again, its new attempt takes the same number and starts from the generation below, so the rows served
+always come from the attempt that is also recorded in the history. Readers take a number's newest
+complete attempt.
 """
 
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +23,14 @@ from ratecraft.operators import serving as ops
 from ratecraft.sinks import fs
 from ratecraft.sources.schemas import SERVING
 
-_NAME = re.compile(r"generation=(\d+)(?:\.run=(\d+))?")
+_NAME = re.compile(r"generation=(\d+)(?:\.run=(\d+)(?:\.attempt=(\d+))?)?")
+
+
+class Generation(NamedTuple):
+    number: int
+    attempt: int
+    run: int | None
+    path: str
 
 
 class ServingStore:
@@ -27,22 +38,31 @@ class ServingStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _folders(self) -> dict[int, tuple[str, int | None]]:
-        """Path and run of every generation, complete or not."""
+    def _folders(self) -> list[Generation]:
+        """Every attempt at every generation, complete or not, oldest first."""
         found = ((name, _NAME.fullmatch(name)) for name in fs.child_dirs(self.spark, self.root))
-        return {int(m[1]): (f"{self.root}/{name}", int(m[2]) if m[2] else None) for name, m in found if m}
+        return sorted(Generation(int(m[1]), int(m[3] or 1), int(m[2]) if m[2] else None, f"{self.root}/{name}")
+                      for name, m in found if m)
+
+    def _complete(self) -> dict[int, Generation]:
+        """The newest complete attempt of each generation."""
+        return {g.number: g for g in self._folders() if fs.is_complete(self.spark, g.path)}
 
     def path(self, generation: int) -> str:
-        return self._folders()[generation][0]
+        return self._complete()[generation].path
 
     def generations(self) -> list[int]:
         """Complete generations, oldest first."""
-        return sorted(n for n, (path, _) in self._folders().items() if fs.is_complete(self.spark, path))
+        return sorted(self._complete())
 
     def of_run(self, run: int) -> int | None:
         """The complete generation that a pricing run has left."""
-        complete = self.generations()
-        return next((n for n, (_, own) in self._folders().items() if own == run and n in complete), None)
+        return max((g.number for g in self._complete().values() if g.run == run), default=None)
+
+    def superseded(self) -> list[str]:
+        """Folders that new readers no longer open: older generations and attempts that were started anew."""
+        current = self.latest()
+        return [g.path for g in self._folders() if current is not None and g.path != self.path(current)]
 
     def latest(self) -> int | None:
         return max(self.generations(), default=None)
@@ -55,8 +75,10 @@ class ServingStore:
         return self.spark.read.schema(SERVING).parquet(self.path(g))
 
     def _write(self, table: DataFrame, run: int | None = None) -> int:
-        number = max(self._folders(), default=0) + 1
-        name = f"generation={number}" + (f".run={run}" if run is not None else "")
+        newest = max(self._folders(), default=Generation(0, 0, None, ""))
+        again = run is not None and newest.run == run
+        number, attempt = (newest.number, newest.attempt + 1) if again else (newest.number + 1, 1)
+        name = f"generation={number}" + (f".run={run}.attempt={attempt}" if run is not None else "")
         ops.to_serving(table).write.parquet(f"{self.root}/{name}")
         return number
 
@@ -72,9 +94,10 @@ class ServingStore:
         """New generation: known hotels updated, new hotels appended (routing per hotel).
 
         A new table holds no hotel yet, so every batch row is appended. ``run`` names the
-        history version of a pricing run; a run publishes once.
+        history version of a pricing run; publishing under it again replaces what the earlier
+        attempt has published.
         """
-        if run is not None and (done := self.of_run(run)) is not None:
-            return done
-        rows = ops.to_serving(batch) if self.latest() is None else ops.serving_publish(self.read(), batch)
+        complete = self._complete()
+        before = [n for n in sorted(complete) if run is None or complete[n].run != run or n < max(complete)]
+        rows = ops.serving_publish(self.read(before[-1]), batch) if before else ops.to_serving(batch)
         return self._write(rows, run)

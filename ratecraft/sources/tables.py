@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
+from ratecraft.sinks.fs import modified
 from ratecraft.sources.schemas import TABLES
 
 #: Formats whose files state their columns, so that a check costs one footer.
 SELF_DESCRIBING = ("parquet", "orc")
+#: Tables whose columns this process has checked, with the time of their last change.
+_CHECKED: set[tuple[str, int]] = set()
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
@@ -58,15 +61,17 @@ class Tables:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
-        self._checked: set[str] = set()
 
     def path(self, name: str) -> str:
         return table_path(self.root, name, self.fmt)
 
     def read(self, name: str) -> DataFrame:
-        if name not in self._checked and self.fmt in SELF_DESCRIBING:
-            require_columns(self.spark, self.path(name), TABLES[name], self.fmt)
-            self._checked.add(name)
+        if self.fmt in SELF_DESCRIBING:
+            path = self.path(name)
+            seen = (path, modified(self.spark, path))
+            if seen not in _CHECKED:
+                require_columns(self.spark, path, TABLES[name], self.fmt)
+                _CHECKED.add(seen)
         return read_table(self.spark, self.path(name), TABLES[name], self.fmt)
 
     @property

@@ -12,6 +12,7 @@ from ratecraft import jobs
 from ratecraft.config import PricingConfig
 from ratecraft.plans.run import pricing_run
 from ratecraft.sinks.history_store import HistoryStore
+from ratecraft.sinks.run_log import RunLog
 from ratecraft.sinks.serving_store import ServingStore
 from ratecraft.sources.tables import Tables
 
@@ -132,3 +133,33 @@ def test_a_run_stopped_before_the_history_append_publishes_once(spark, monkeypat
             pricing_run(spark, tables, history, serving, f"{root}/export", PricingConfig())
     result = pricing_run(spark, tables, history, serving, f"{root}/export", PricingConfig())
     assert result.version == 1 and serving.generations() == [1]
+
+
+def test_the_next_day_replaces_what_a_stopped_run_published(spark, monkeypatch):
+    tables, root = Tables(spark, data_dir("sf0.001")), _fresh()
+    history, serving = HistoryStore(spark, f"{root}/history"), ServingStore(spark, f"{root}/serving")
+    monday, tuesday = PricingConfig(), PricingConfig().at("2024-07-02")
+    pricing_run(spark, tables, history, serving, f"{root}/export", monday.at("2024-06-30"))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(history, "append", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            pricing_run(spark, tables, history, serving, f"{root}/export", monday)
+    result = pricing_run(spark, tables, history, serving, f"{root}/export", tuesday)
+    assert result.version == 2 and serving.generations() == [1, 2] and serving.of_run(2) == 2
+    # Lead times of the rows served are counted from Tuesday, as in the history and the export.
+    served = serving.read().filter(F.col("considered_date") >= F.lit(tuesday.as_of))
+    assert served.filter(F.datediff("considered_date", F.lit(tuesday.as_of)) != F.col("days_prior")).count() == 0
+    log = RunLog(spark, f"{history.root}/runs")
+    assert [(a["version"], a["as_of"], a["step"]) for a in log.attempts()] == [
+        (1, "2024-06-30", "recorded"), (2, "2024-07-01", "exported"), (2, "2024-07-02", "recorded")]
+    left = log.leftovers()
+    assert len(left) == 2 and all(os.path.isdir(path) for path in left)  # what the stopped run has left
+    assert len(os.listdir(f"{history.root}/staging")) == 1 and len(serving.superseded()) == 2
+
+
+def test_publishing_again_under_a_run_takes_the_new_prices(spark):
+    serving = ServingStore(spark, _fresh())
+    batch = jobs.published_overlay(spark, data_dir("sf0.001"))
+    for price in (100.0, 150.0):
+        serving.publish(batch.withColumn("dynamic_price", F.lit(price)), run=7)
+    assert {r.dynamic_price for r in serving.read().select("dynamic_price").distinct().collect()} == {150.0}
