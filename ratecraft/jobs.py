@@ -23,11 +23,14 @@ from ratecraft.operators import holidays as hol
 from ratecraft.operators import rates as rt
 from ratecraft.operators import serving as sv
 from ratecraft.operators import snapshots as sn
+from ratecraft.operators import states as st
 from ratecraft.operators import tiers as tr
 from ratecraft.plans import demand as dm
+from ratecraft.plans import pickup as pk
 from ratecraft.plans import pricing as pr
 from ratecraft.plans import published as pb
 from ratecraft.plans import reconciliation as rc
+from ratecraft.plans import review as rv
 from ratecraft.sources.tables import Tables
 
 AsOf = dt.date | str | None
@@ -208,6 +211,17 @@ def minmax_scale(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> Da
     return scaled.select("hotel_id", "considered_date", *[f"s_{c}" for c in SCALED_FEATURES])
 
 
+def minmax_unscale(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Original units of the scaled demand features, from the least value and range of each hotel."""
+    from ratecraft.session import materialise
+    feats = materialise(pricing_features(spark, tables_dir, as_of).select(
+        "hotel_id", "considered_date", *SCALED_FEATURES), "features")
+    scaled = ft.minmax_scale(feats, SCALED_FEATURES).select(
+        "hotel_id", "considered_date", *[f"s_{c}" for c in SCALED_FEATURES])
+    back = ft.minmax_unscale(scaled, ft.scaling_stats(feats, SCALED_FEATURES), SCALED_FEATURES)
+    return back.select("hotel_id", "considered_date", *SCALED_FEATURES)
+
+
 def demand_tiers(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Up to three RevPAR tiers per hotel over the pricing year."""
     t, cfg = _ctx(spark, tables_dir, as_of)
@@ -280,6 +294,19 @@ def latest_price_index(spark: SparkSession, tables_dir: str, as_of: AsOf = None)
     return hs.latest_price_index(t.history, cfg)
 
 
+def latest_index_table(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Latest valid stored index per hotel, room type and stay date, kept in ``store_dir`` from run to run.
+
+    Call it after each stored run: the runs since the last call are folded in, older ones are not read.
+    """
+    from ratecraft.sinks.history_store import HistoryStore
+    from ratecraft.sinks.index_store import LatestIndexStore
+    root = _out(spark, store_dir, "latest-index")
+    store = LatestIndexStore(spark, f"{root}/latest-index")
+    store.take_up(HistoryStore(spark, root, base=Tables(spark, tables_dir).history))
+    return store.read()
+
+
 def history_with_rates(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Latest stored records with their rate card and event calendar."""
     t, cfg = _ctx(spark, tables_dir, as_of)
@@ -490,6 +517,42 @@ def booking_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lead_times(Tables(spark, tables_dir).bookings)
 
 
+def booking_state_intervals(spark: SparkSession, tables_dir: str, states_dir: str | None = None) -> DataFrame:
+    """Every booking state with the days it was in force, written as a table."""
+    from ratecraft.sinks.fs import materialize
+    return materialize(st.state_intervals(Tables(spark, tables_dir).snapshots), _out(spark, states_dir, "states"))
+
+
+def occupancy_forecast(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Final rooms sold per hotel and future stay date: today's books plus the usual pickup."""
+    t, cfg = _ctx(spark, tables_dir, as_of)
+    return pk.occupancy_forecast(booking_state_intervals(spark, tables_dir), t.hotel, cfg)
+
+
+def on_the_books_last_year(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Rooms and revenue on the books for the rest of the year, against a year ago, per hotel and month."""
+    t, cfg = _ctx(spark, tables_dir, as_of)
+    return pk.on_the_books_last_year(booking_state_intervals(spark, tables_dir), t.hotel, cfg)
+
+
+def booking_pace_curve(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Rooms on the books 90, 60, 30, 14 and 7 days before each stay."""
+    t, cfg = _ctx(spark, tables_dir, as_of)
+    return pk.booking_pace_curve(t.snapshots, t.hotel, cfg)
+
+
+def price_index_backtest(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """How well each run's stored index ranked stay dates by their final occupancy."""
+    t, cfg = _ctx(spark, tables_dir, as_of)
+    return rv.price_index_backtest(t.history, t.hotel, t.snapshots, cfg)
+
+
+def event_uplift(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Room rates and rooms sold on event days against normal days, per event power."""
+    t, cfg = _ctx(spark, tables_dir, as_of)
+    return rv.event_uplift(_lines(t), t.events, t.coefficients, cfg)
+
+
 def rate_card_gaps(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Future stay dates of the pricing year missing from the pricing room type's rate card."""
     from ratecraft.plans.reports import rate_card_gaps as gaps

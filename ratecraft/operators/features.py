@@ -87,14 +87,14 @@ def daily_growth(df: DataFrame) -> DataFrame:
     return df.withColumn("daily_cagr", growth)
 
 
-def minmax_scale(df: DataFrame, features: tuple[str, ...], by: str = "hotel_id",
+def minmax_scale(df: DataFrame, features: tuple[str, ...], by: str | tuple[str, ...] = "hotel_id",
                  prefix: str = "s_") -> DataFrame:
     """Add ``s_<x>`` = (x - min) / (max - min) per ``by`` group for each feature.
 
     Min and max skip NULL; NULL stays NULL; a constant feature scales to 0. One
     unordered window computes every min and max in a single pass.
     """
-    w = Window.partitionBy(by)
+    w = Window.partitionBy(*([by] if isinstance(by, str) else by))
     cols = {}
     for name in features:
         x = F.col(name)

@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.config import SCALED_FEATURES, PricingConfig
@@ -27,6 +28,8 @@ from ratecraft.functions.calendar import with_calendar_parts
 from ratecraft.functions.cleaning import fill_missing, zero_infinities
 from ratecraft.functions.pricing import bounded_price, damped_index, demand_index, uplift
 from ratecraft.operators.features import daily_growth, filter_future, filter_year, minmax_scale, prior_year_lookup
+from ratecraft.operators.rates import pricing_scope
+from ratecraft.operators.states import in_force, state_intervals
 from ratecraft.operators.tiers import assign_tiers, hotel_tier_model
 from ratecraft.plans.demand import (DAILY_DEMAND_COLUMNS, attach_previous_week, daily_demand_base, occupancy_pace,
                                     with_lead_time)
@@ -90,9 +93,9 @@ def pricing_features(daily: DataFrame, pace: DataFrame, cfg: PricingConfig) -> D
     return tiered.select(*FEATURE_COLUMNS)
 
 
-def with_price(features: DataFrame) -> DataFrame:
-    """Add ``price_index`` and ``dynamic_price`` from per-hotel scaled features."""
-    scaled = minmax_scale(features, SCALED_FEATURES)
+def with_price(features: DataFrame, by: tuple[str, ...] = ("hotel_id",)) -> DataFrame:
+    """Add ``price_index`` and ``dynamic_price`` from features scaled per ``by`` group, usually a hotel."""
+    scaled = minmax_scale(features, SCALED_FEATURES, by)
     s = {name: F.col(f"s_{name}") for name in SCALED_FEATURES}
     index = demand_index(s, {"new_cluster": F.col("new_cluster"), "daily_cagr": F.col("daily_cagr")})
     return (scaled.withColumn("price_index", index)
@@ -146,21 +149,40 @@ def backfill_dates(start: dt.date = dt.date(2024, 5, 6), end: dt.date = dt.date(
     return out
 
 
+def week_old_occupancy(tables: Tables, cfg: PricingConfig, dates: Column) -> DataFrame:
+    """Occupancy known ``lag_days`` before each as-of date, per hotel, stay date and as-of date (``as_of``).
+
+    ``dates`` is an array of as-of dates. The booking states say on which days each one was in force, so
+    a state is given to the as-of dates it answers and the snapshots are read once for all of them.
+    """
+    answers = lambda a: (F.col("considered_date") >= a) & in_force(F.date_sub(a, cfg.lag_days))
+    known = state_intervals(tables.snapshots.filter(F.col("considered_date") >= F.array_min(dates))).select(
+        "company_id", "considered_date", F.explode(F.filter(dates, answers)).alias("as_of"),
+        (F.col("cf_occ") / 100).alias("cf_occ_previous_week"))
+    scope = pricing_scope(tables.hotel, tables.room_types)
+    spine = (tables.rates.select("room_type_id", F.col("base_date").alias("considered_date")).distinct()
+             .join(scope, "room_type_id").select("hotel_id", "company_id", "considered_date"))
+    return zero_infinities(spine.join(known, ["company_id", "considered_date"]).drop("company_id"))
+
+
 def price_backfill(tables: Tables, cfg: PricingConfig, as_of_dates: Iterable[dt.date]) -> DataFrame:
-    """Replay the flagship pricing for several as-of dates, one priced set per date.
+    """Replay the flagship pricing for several as-of dates, one priced set per date (``as_of``).
 
-    Daily demand depends on the as-of date only through the lead time, so the
-    snapshot reduction runs once per pricing year and every date of that year
-    reuses its checkpoint. Each date is then its own plan branch, and the
-    branches are unioned into one job.
+    Only the lead time and the week-old occupancy depend on the date within a year. All other features
+    are computed once per pricing year, and the as-of date is then a column that they are repeated for:
+    neither the scans nor the tier fits grow with the number of dates.
     """
-    parts, bases = [], {}
-    for as_of in as_of_dates:
-        c = cfg.at(as_of)
-        if c.year not in bases:
-            bases[c.year] = demand_base(tables, c)
-        parts.append(dynamic_prices_from_tables(tables, c, bases[c.year]).withColumn("as_of", F.lit(c.as_of)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    years: dict[int, list[dt.date]] = {}
+    for as_of in sorted(set(as_of_dates)):
+        years.setdefault(as_of.year, []).append(as_of)
+    parts = []
+    for days in years.values():
+        c, dates = cfg.at(days[0]), F.array(*[F.lit(day) for day in days])
+        no_pace = tables.spark.createDataFrame([], "hotel_id long, date_day date, occupancy_rates_past double")
+        features = pricing_features(with_lead_time(demand_base(tables, c), c), no_pace, c)
+        dated = (features.drop("cf_occ_previous_week").withColumn("as_of", F.explode(dates))
+                 .withColumn("days_prior", F.abs(F.datediff("considered_date", "as_of")))
+                 .join(week_old_occupancy(tables, c, dates), ["hotel_id", "considered_date", "as_of"], "left"))
+        priced = with_price(dated, ("hotel_id", "as_of"))
+        parts.append(priced.filter("considered_date >= as_of").select(*PRICED_COLUMNS, "as_of"))
+    return reduce(DataFrame.unionByName, parts)
