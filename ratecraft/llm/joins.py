@@ -17,3 +17,18 @@ def join_small(large: DataFrame, small: DataFrame, keys: list[str], how: str = "
 def without(docs: DataFrame, dropped: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` whose id is not in ``dropped``; rows without an id stay."""
     return join_small(docs, dropped.select(doc_id), [doc_id], "left_anti")
+
+
+def join_counted(large: DataFrame, keyed: DataFrame, key: str, rows: str = "n") -> DataFrame:
+    """Join with a table that has one row per key and says how many rows of ``large`` the key has.
+
+    Frequent keys, of which there can't be many, are broadcast, so their rows stay where they are. Only the
+    rows of rare keys are shuffled, and none of those keys is large. Both tables are read twice.
+    """
+    total = keyed.agg(F.sum(rows)).first()[0] or 0
+    frequent = F.col(rows) * BROADCAST_ROWS >= total
+    hot = F.broadcast(keyed.filter(frequent).drop(rows))
+    if total <= BROADCAST_ROWS:
+        return large.join(hot, key)
+    others = keyed.filter(~frequent).drop(rows)
+    return large.join(hot, key).unionByName(large.join(hot.select(key), key, "left_anti").join(others, key))
