@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.llm import toxicity
+from ratecraft.llm.alignment import align_tokens
+from ratecraft.llm.conversation_repair import find_repairs, repair_digests
 from ratecraft.llm.decontamination import benchmark_hits
 from ratecraft.llm.exact_dedup import exact_duplicates
 from ratecraft.llm.near_dedup import near_duplicates
 from ratecraft.llm.personal_data import personal_data
 from ratecraft.llm.pieces import decode_pieces, encode_pieces
 from ratecraft.llm.sharding import assign_shards
+from ratecraft.llm.simhash import similar_prints
 from ratecraft.llm.token_files import read_token_files, write_token_files
 from ratecraft.llm.warc import capture_index, typed_ids, write_archives
-from ratecraft.session import new_run_dir
+from ratecraft.session import materialise, new_run_dir
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -109,3 +112,24 @@ def page_captures(spark: SparkSession, tables: str) -> DataFrame:
     write_archives(pages, path, captured_at="2024-01-01T00:00:00Z")
     return typed_ids(capture_index(spark, path), pages.schema["page_id"].dataType).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "key_range", "position")
+
+
+def similar_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """SimHash of every document, and components of those within three differing bits."""
+    return similar_prints(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def aligned_tokens(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Groups and links between the byte-level tokens and the pieces of every document."""
+    with open(tokenizer_file("byte_bpe_50k.json", tokenizer_dir), encoding="utf-8") as file:
+        tokenizer = file.read()
+    with open(tokenizer_file("piece_bpe_32k.model", tokenizer_dir), "rb") as file:
+        model = file.read()
+    return align_tokens(spark.read.parquet(f"{tables}/documents.parquet"), tokenizer, model)
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and digest of each conversation; ``conversations`` names those without rows too."""
+    rows = turns.withColumnRenamed("conv_id", "conversation")
+    repairs = find_repairs(rows, conversations.withColumnRenamed("conv_id", "conversation"))
+    return repair_digests(rows, materialise(repairs, "repairs")).withColumnRenamed("conversation", "conv_id")
