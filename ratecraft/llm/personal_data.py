@@ -16,7 +16,9 @@ spans. Every input row gives one output row, repeated rows too.
 
 from __future__ import annotations
 
+import itertools
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -115,9 +117,12 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
             if 9 <= sum(map(len, _DIGITS.findall(m[0]))) <= 15:
                 found.append(("phone", *m.span()))
         found += [("iban", *span) for span in ibans(text)]
-        taken = [span[1:] for span in found]
+        # A match is free if all spans that start before its end have ended by its start.
+        taken = sorted(span[1:] for span in found)
+        starts, ends = [a for a, _ in taken], list(itertools.accumulate((b for _, b in taken), max))
         for m in _LOCAL_PHONE.finditer(text):
-            if _near(text, m.start(), "local_phone") and all(m.end() <= a or b <= m.start() for a, b in taken):
+            before = bisect_left(starts, m.end())
+            if (not before or ends[before - 1] <= m.start()) and _near(text, m.start(), "local_phone"):
                 found.append(("local_phone", *m.span()))
     scored = [(kind, a, b, min(1.0, BASE_SCORE[kind] + CONTEXT_SCORE * _near(text, a, kind))) for kind, a, b in found]
     return sorted((x for x in scored if x[3] >= LEAST_SCORE), key=lambda x: (x[1], KINDS.index(x[0])))

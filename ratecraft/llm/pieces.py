@@ -21,6 +21,7 @@ A null or empty text has one empty segmentation. Every input row gives one row,
 from __future__ import annotations
 
 import bisect
+import functools
 import heapq
 import itertools
 import math
@@ -40,6 +41,51 @@ UNKNOWN_PENALTY = 10.0
 _BLANK = "▁"
 
 
+def model_type(model: bytes) -> int:
+    """How a SentencePiece model was made, from the file's trainer settings: 1 unigram, 2 pair merging."""
+    def fields(raw: bytes) -> Iterator[tuple[int, int | bytes]]:
+        """Numbers and values of the fields of a protocol buffer; values of fixed size are passed over."""
+        at = 0
+
+        def number() -> int:
+            nonlocal at
+            value = shift = 0
+            while True:
+                value |= (raw[at] & 127) << shift
+                at, shift = at + 1, shift + 7
+                if raw[at - 1] < 128:
+                    return value
+
+        while at < len(raw):
+            field, kind = divmod(number(), 8)
+            if kind == 0:
+                yield field, number()
+            elif kind == 2:
+                size = number()
+                at += size
+                yield field, raw[at - size:at]
+            else:
+                at += {1: 8, 5: 4}[kind]
+
+    trainer = next((value for field, value in fields(model) if field == 2), b"")
+    return next((value for field, value in fields(trainer) if field == 3), 1)
+
+
+class Speller:
+    """Text of piece ids."""
+
+    def __init__(self, processor):
+        sp, unknown = processor, " ⁇ "
+        self.spelled = [
+            bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i) else b"" if sp.is_control(i)
+            else (unknown if sp.is_unknown(i) else sp.id_to_piece(i).replace(_BLANK, " ")).encode() for i in range(sp.get_piece_size())]
+        self.lead = sp.normalize("a").startswith(_BLANK)
+
+    def __call__(self, ids: bytes) -> str:
+        raw = b"".join(map(self.spelled.__getitem__, np.frombuffer(ids, "<i4").tolist()))
+        return (raw[1:] if self.lead and raw.startswith(b" ") else raw).decode(errors="replace")
+
+
 class Segmenter:
     """N best segmentations under one vocabulary."""
 
@@ -52,8 +98,7 @@ class Segmenter:
         self.byte_ids = [i for i in ids if sp.is_byte(i)]
         plain = [i for i in ids if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))]
         scores = np.array([sp.get_score(i) for i in plain])
-        ranks = len(scores) > 2 and np.mean(np.diff(scores) == -1) > 0.9
-        if ranks:
+        if model_type(model) == 2:  # merge ranks
             scores = -np.log1p(np.maximum(-scores, 0)) - math.log(math.log(len(scores)) + 1)
         self.pieces = {sp.id_to_piece(i): (i, s) for i, s in zip(plain, scores.tolist())}
         self.beginnings = {piece[:k] for piece in self.pieces for k in range(1, len(piece))}
@@ -229,28 +274,38 @@ def _extend(hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
     return (hashes ^ (letters.astype(np.uint64) + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15) ^ (hashes >> np.uint64(29))
 
 
-def encode_pieces(docs: DataFrame, model: bytes, best: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+@functools.lru_cache(maxsize=1)
+def shared_segmenter(model: bytes, best: int) -> Segmenter:
+    """The segmenter of this process, so that a worker's later tasks know the words of its earlier ones."""
+    return Segmenter(model, best)
+
+
+def encode_pieces(docs: DataFrame, model: bytes, best: int = 3, doc_id: str = "doc_id", text: str = "text",
+                  decoded: str | None = None) -> DataFrame:
     """One row per document: id, and ``scores`` and ``segmentations``, both best first.
 
     A segmentation holds piece ids as little-endian 32-bit integers. ``model`` is the content of a
-    SentencePiece model file.
+    SentencePiece model file. ``decoded`` names a further column for the text that the best one decodes to.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segment = Segmenter(model, best)
+        segment = shared_segmenter(model, best)
+        spell = Speller(segment.processor) if decoded else None
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
                 found = segment([x or "" for x in part.column(1).to_pylist()])
                 for i in range(0, part.num_rows, 256):
                     rows = list(itertools.islice(found, 256))
+                    texts = [pa.array([spell(x[0][1]) for x in rows], pa.string())] if spell else []
                     yield pa.RecordBatch.from_arrays(
                         [part.column(0).slice(i, 256), pa.array([[s for s, _ in x] for x in rows], pa.list_(pa.float64())),
-                         pa.array([[ids for _, ids in x] for x in rows], pa.list_(pa.binary()))],
-                        [doc_id, "scores", "segmentations"])
+                         pa.array([[ids for _, ids in x] for x in rows], pa.list_(pa.binary())), *texts], schema.names)
 
-    return map_arrow(docs.select(doc_id, text), encode, StructType([
-        docs.schema[doc_id], StructField("scores", ArrayType(DoubleType())),
-        StructField("segmentations", ArrayType(BinaryType()))]))
+    schema = StructType([docs.schema[doc_id], StructField("scores", ArrayType(DoubleType())),
+                         StructField("segmentations", ArrayType(BinaryType()))])
+    if decoded:
+        schema.add(decoded, StringType())
+    return map_arrow(docs.select(doc_id, text), encode, schema)
 
 
 def decode_pieces(rows: DataFrame, model: bytes, ids: str = "ids", out: str = "decoded") -> DataFrame:
@@ -259,19 +314,10 @@ def decode_pieces(rows: DataFrame, model: bytes, ids: str = "ids", out: str = "d
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
-        sp = SentencePieceProcessor(model_proto=model)
-        size = sp.get_piece_size()
-        unknown = " ⁇ "
-        spelled = [bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i) else b"" if sp.is_control(i)
-                   else (unknown if sp.is_unknown(i) else sp.id_to_piece(i).replace(_BLANK, " ")).encode() for i in range(size)]
-        lead = sp.normalize("a").startswith(_BLANK)
+        spell = Speller(SentencePieceProcessor(model_proto=model))
         for batch in batches:
-            texts = []
-            for blob in batch.column(at):
-                raw = b"".join(map(spelled.__getitem__, np.frombuffer(blob.as_py() or b"", "<i4").tolist()))
-                texts.append((raw[1:] if lead and raw.startswith(b" ") else raw).decode(errors="replace"))
             columns = [*batch.columns]
-            columns[at] = pa.array(texts, pa.string())
+            columns[at] = pa.array([spell(ids.as_py() or b"") for ids in batch.column(at)], pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = StructType([StructField(out, StringType()) if f.name == ids else f for f in rows.schema])

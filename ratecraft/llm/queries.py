@@ -18,7 +18,7 @@ from ratecraft.llm.decontamination import benchmark_hits
 from ratecraft.llm.exact_dedup import exact_duplicates
 from ratecraft.llm.near_dedup import near_duplicates
 from ratecraft.llm.personal_data import personal_data
-from ratecraft.llm.pieces import decode_pieces, encode_pieces
+from ratecraft.llm.pieces import encode_pieces
 from ratecraft.llm.sharding import assign_shards
 from ratecraft.llm.simhash import similar_prints
 from ratecraft.llm.token_files import read_token_files, write_token_files
@@ -98,11 +98,11 @@ def best_segmentations(spark: SparkSession, tables: str, tokenizer_dir: str | No
     """Three best piece segmentations of every document, and the text that the best one decodes to."""
     with open(tokenizer_file("piece_bpe_32k.model", tokenizer_dir), "rb") as file:
         model = file.read()
-    encoded = encode_pieces(spark.read.parquet(f"{tables}/documents.parquet"), model, best=3)
+    encoded = encode_pieces(spark.read.parquet(f"{tables}/documents.parquet"), model, best=3, decoded="decoded")
     best = F.element_at("segmentations", 1)
-    rows = encoded.select("doc_id", (F.octet_length(best) / 4).cast("long").alias("n_pieces"), "scores",
-                          F.transform("segmentations", lambda x: F.crc32(x)).alias("ids_crc32"), best.alias("ids"))
-    return decode_pieces(rows, model).withColumn("decoded_crc32", F.crc32(F.col("decoded").cast("binary"))).drop("decoded")
+    return encoded.select("doc_id", (F.octet_length(best) / 4).cast("long").alias("n_pieces"), "scores",
+                          F.transform("segmentations", lambda x: F.crc32(x)).alias("ids_crc32"),
+                          F.crc32(F.col("decoded").cast("binary")).alias("decoded_crc32"))
 
 
 def page_captures(spark: SparkSession, tables: str) -> DataFrame:

@@ -80,7 +80,7 @@ def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
     words = docs.select(
         F.explode(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))).alias("word"))
     top = words.filter("length(word) > 2").groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS)
-    return [row.word for row in top.collect()]
+    return [row.word for row in materialise(top.select("word"), "dictionary").collect()]  # so that no task sends its own list
 
 
 def candidates(docs: DataFrame, dictionary: list[str], doc_id: str = "doc_id", text: str = "text",
@@ -107,16 +107,26 @@ def candidates(docs: DataFrame, dictionary: list[str], doc_id: str = "doc_id", t
     return map_arrow(docs.select(doc_id, text, F.col(path).cast("string")), propose, schema)
 
 
-def train(findings: DataFrame, label: str = "is_secret") -> RandomForestClassificationModel:
-    """Fit the forest to labelled candidates; uses at most ``TRAINING_FINDINGS`` of them, in hashed order."""
+def train(findings: DataFrame, label: str = "is_secret") -> RandomForestClassificationModel | float:
+    """Fit the forest to labelled candidates; uses at most ``TRAINING_FINDINGS`` of them, in hashed order.
+
+    Where all labels are alike, or there are none, the result is the score that every candidate gets: 1 or 0.
+    """
     rows = (findings.orderBy(F.xxhash64("value", "features")).limit(TRAINING_FINDINGS)
             .select(array_to_vector("features").alias("features"), F.col(label).cast("double").alias("label")))
     # The fit reads its rows many times; written once, the findings are not searched for again.
-    return RandomForestClassifier(numTrees=20, maxDepth=6, seed=1).fit(materialise(rows, "findings"))
-
-
-def secrets(found: DataFrame, model: RandomForestClassificationModel, least: float = 0.5) -> DataFrame:
-    """Candidates that the forest holds for secrets, with ``probability`` in place of the features."""
-    rated = model.transform(found.withColumn("features", array_to_vector("features")))
-    rated = rated.withColumn("score", vector_to_array("probability")[1])
+    rows = materialise(rows, "findings")
+    kinds = [row.label for row in rows.select("label").distinct().collect()]
+    if len(kinds) < 2:
+        return sum(kinds, 0.0)
+    return RandomForestClassifier(numTrees=20, maxDepth=6, seed=1).fit(rows)
+
+
+def secrets(found: DataFrame, model: RandomForestClassificationModel | float, least: float = 0.5) -> DataFrame:
+    """Candidates that the forest holds for secrets, with their ``score`` in place of the features."""
+    if isinstance(model, float):
+        rated = found.withColumn("score", F.lit(model))
+    else:
+        rated = model.transform(found.withColumn("features", array_to_vector("features")))
+        rated = rated.withColumn("score", vector_to_array("probability")[1])
     return rated.filter(F.col("score") >= least).select(*[c for c in found.columns if c != "features"], "score")

@@ -76,16 +76,19 @@ class Encoder:
     and punctuation, so such texts are cut there and each distinct piece is encoded once. New
     pieces with a leading blank are encoded many at a time and told apart by the bytes that each
     token stands for. Other tokenizers, and texts with rare blanks, are encoded whole. Pieces not
-    met for a while are forgotten.
+    met for a while are forgotten. Names of special tokens in a text are ordinary text with ``plain_names``,
+    else they give the special tokens, as is the library's habit.
     """
 
-    def __init__(self, tokenizer: str, dtype: str):
+    def __init__(self, tokenizer: str, dtype: str, plain_names: bool = True):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = plain_names
         self.dtype, self.known, self.older = np.dtype(dtype), {}, {}
         rules = json.loads(tokenizer)
+        names = [] if plain_names else [re.escape(token["content"]) for token in rules.get("added_tokens", [])]
+        self.encoded_whole = "|".join([f"[{_RARE}]", *names])
         before, model = rules.get("pre_tokenizer") or {}, rules["model"]
         self.cut = (rules.get("normalizer") is None and before.get("type") == "ByteLevel"
                     and before.get("use_regex", True) and not before.get("add_prefix_space")
@@ -143,7 +146,7 @@ class Encoder:
             yield from self._encode(texts.to_pylist())
             return
         data, bounds = utf8(texts)
-        whole = pc.match_substring_regex(texts, f"[{_RARE}]").to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(texts, self.encoded_whole).to_numpy(zero_copy_only=False)
         for a, b in blocks(bounds, BLOCK_BYTES):
             yield from self._encode_block(data[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a], whole[a:b])
 
@@ -151,7 +154,7 @@ class Encoder:
 @functools.lru_cache(maxsize=1)
 def shared_encoder(tokenizer: str, dtype: str) -> Encoder:
     """The encoder of this process, so that a worker's later tasks know the pieces of its earlier ones."""
-    return Encoder(tokenizer, dtype)
+    return Encoder(tokenizer, dtype, plain_names=False)
 
 
 def code_lengths(counts: np.ndarray, limit: int = MAX_BITS) -> np.ndarray:
@@ -222,10 +225,14 @@ def decompress(bits: np.ndarray, at: np.ndarray, counts: np.ndarray, symbols: np
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, doc_id: str = "doc_id",
                       text: str = "text") -> None:
-    """Encode whole texts and write them below ``path``; ``tokenizer`` is the tokenizer's JSON text."""
+    """Encode whole texts and write them below ``path``; ``tokenizer`` is the tokenizer's JSON text.
+
+    Up to 262,144 different ids can be in use, which is what codes of 18 bits tell apart.
+    """
     spark = docs.sparkSession
     id_field = docs.schema[doc_id]
-    largest = max([end_id, *json.loads(tokenizer)["model"]["vocab"].values()])
+    rules = json.loads(tokenizer)
+    largest = max([end_id, *rules["model"]["vocab"].values(), *(token["id"] for token in rules.get("added_tokens", []))])
     dtype = "<u2" if largest < 1 << 16 else "<u4"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,6 +256,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, d
 
     # One row per token id of the vocabulary at most.
     counts = map_arrow(encoded.select("ids"), count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    if len(counts) > 1 << MAX_BITS:
+        raise ValueError(f"the texts use {len(counts)} different ids, but codes of {MAX_BITS} bits tell apart {1 << MAX_BITS} only")
     ids, lengths, codes = canonical_code(counts["id"].to_numpy(np.int64), code_lengths(counts["n"].to_numpy(np.int64)))
     spark.createDataFrame(list(zip(ids.tolist(), lengths.tolist())), "id int, length int").coalesce(1) \
         .write.parquet(f"{path}/code")
@@ -272,7 +281,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, d
         ("n_ids", LongType()), ("key_range", IntegerType()), ("first", LongType()), ("bits", BinaryType()),
         ("checkpoints", ArrayType(LongType()))))])
     ranges = max(1 + int(counts["n"].sum()) // RANGE_IDS, spark.sparkContext.defaultParallelism)
-    ordered = local_offsets(encoded, ranges, [doc_id, "ids"], "n_ids")
+    # Rows that share an id follow a hash of their ids; the sample that sets the ranges holds no texts.
+    ordered = local_offsets(encoded.withColumn("_tie", F.xxhash64("ids")), ranges, [doc_id, "_tie"], "n_ids").drop("_tie")
     map_arrow(ordered, pack, packed).write.parquet(f"{path}/ids")
 
 

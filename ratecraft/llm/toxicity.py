@@ -12,6 +12,10 @@ The classifier is fitted in one task on a bounded sample: ``TRAINING_DOCS`` labe
 the order of their hashed ids, and no further ones once ``TRAINING_WORDS`` words are read. Scoring
 covers whole texts of all documents.
 
+Each clean sentence adds a little doubt, which would add up in long texts. In a text of more than
+``USUAL_SENTENCES`` sentences, the odds that each one is toxic are therefore lowered in proportion: one
+sure sentence still marks the text, many vague ones don't.
+
 If the labels used are all of one kind, every document scores 1 or 0 accordingly; without labels
 it scores 0. A null or empty text has no sentences and otherwise scores 0. Repeated rows get
 equal scores.
@@ -39,6 +43,8 @@ STEMS = (4, 5)
 #: ones lies so many standard errors from the overall share.
 LEAST_DOCS, LEAST_ERRORS = 5, 4.0
 STEPS = 300
+#: Sentences of a long document; from there on, longer texts need surer sentences.
+USUAL_SENTENCES = 200
 
 _SENTENCE_END = np.zeros(256, bool)
 _SENTENCE_END[[ord(c) for c in ".!?\n"]] = True
@@ -189,7 +195,9 @@ def score(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "te
                 if not len(found.document):
                     continue
                 z = model.logits(found)
-                doubt[i:j] = np.bincount(found.document, np.logaddexp(0, z), j - i)
+                length = np.bincount(found.document, minlength=j - i)
+                rarer = np.log(np.maximum(length / USUAL_SENTENCES, 1))[found.document]
+                doubt[i:j] = np.bincount(found.document, np.logaddexp(0, z - rarer), j - i)
                 order = np.lexsort((-found.start, z, found.document))
                 last = order[np.append(np.flatnonzero(np.diff(found.document)), len(order) - 1)]
                 own = i + found.document[last]

@@ -200,7 +200,9 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
     ranges = 1 + runs.count() // RANGE_CAPTURES
     keys = runs.select("url_key", "captured_at", F.length("page_id"), "page_id")
     # The sample only balances the ranges; its size depends on their number, not on the rows between.
-    sample = sorted(tuple(x) for x in keys.orderBy(F.xxhash64("url_key", "page_id")).limit(ranges * SAMPLES_PER_RANGE).collect())
+    # It is written first, as collecting a limit would have each task send that many rows.
+    drawn = keys.orderBy(F.xxhash64("url_key", "page_id")).limit(ranges * SAMPLES_PER_RANGE)
+    sample = sorted(tuple(x) for x in materialise(drawn, "capture-sample").collect())
     bounds = [sample[len(sample) * i // ranges] for i in range(1, ranges)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -235,6 +235,45 @@ def test_toxic_sentences_are_found(spark):
     assert toxicity.score(table, toxicity.train(table, table.filter("false"))).filter("score > 0").isEmpty()
 
 
+def test_long_clean_texts_stay_clean(spark):
+    rows = [(i, f"{sentence(i, 20)}. {'You grumbleweed you' if i % 4 == 0 else sentence(i + 999, 4)}. {sentence(i + 5000, 9)}", int(i % 4 == 0))
+            for i in range(800)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table, table)
+    long = " ".join(sentence(i + 20_000, 30) + "." for i in range(20_000))
+    found = toxicity.score(spark.createDataFrame([(1, long), (2, f"{long} You grumbleweed you. {long}")], "doc_id long, text string"), model)
+    assert {r.doc_id: r.score >= 0.5 for r in found.collect()} == {1: False, 2: True}
+
+
+def test_secrets_without_findings_or_with_labels_of_one_kind(spark):
+    table = spark.createDataFrame([(1, "password=hunter2", "a"), (2, None, None), (3, "plain words", "b")], "doc_id long, text string, source string")
+    found = secrets.candidates(table, secrets.frequent_words(table))
+    kept = lambda findings: secrets.secrets(found, secrets.train(findings)).count()
+    assert kept(found.filter("false").withColumn("is_secret", F.lit(True))) == 0
+    assert kept(found.withColumn("is_secret", F.lit(False))) == 0 and kept(found.withColumn("is_secret", F.lit(True))) == 1
+
+
+def test_special_names_are_encoded_as_the_library_does(spark):
+    from tokenizers import Tokenizer
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    texts = ["river<|endoftext|> stone", "<|endoftext|>", "river <|endoftext| > stone"]
+    plain = [x.ids for x in Tokenizer.from_str(tokenizer).encode_batch(texts, add_special_tokens=False)]
+    path = new_run_dir(spark, "special-names")
+    write_token_files(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, tokenizer, end_id=2)
+    found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in read_token_files(spark, path).collect()}
+    assert found == {i: [*ids, 2] for i, ids in enumerate(plain)} and 50256 in found[0]
+
+
+def test_local_phones_keep_clear_of_other_spans():
+    lines = [f"tel 0171 {100000 + i} card 4111 1111 1111 1111 tel +49 171 {1000000 + i}" for i in range(3000)]
+    spans = find_spans("\n".join(lines))  # all numbers are invented
+    local = [span for span in spans if span[0] == "local_phone"]
+    others = np.array([span[1:3] for span in spans if span[0] != "local_phone"])
+    assert len(local) == 3000 and sum(span[0] == "phone" for span in spans) == 3000
+    assert not any(((others[:, 0] < end) & (others[:, 1] > start)).any() for _, start, end, _ in local)
+
+
 def test_archives_and_capture_order(spark, monkeypatch):
     monkeypatch.setattr(warc, "RUN_CAPTURES", 3)
     monkeypatch.setattr(warc, "RANGE_CAPTURES", 4)

@@ -35,3 +35,16 @@ def test_encoding_gives_the_texts_back(spark):
     encoded = corpus_pipeline.encode(spark, spark.createDataFrame(rows, COLUMNS), "")
     assert encoded.columns == ["doc_id", "scores", "segmentations", "decoded_crc32"]
     assert {r.doc_id: r.decoded_crc32 for r in encoded.collect()} == {i: zlib.crc32((text or "").encode()) for i, text, _ in rows}
+
+
+def test_all_stages_in_turn(spark, tmp_path):
+    # "grumbleweed" is an invented insult.
+    texts = {i: prose(i) + (". You grumbleweed you." if i % 4 == 0 else ".") for i in range(200)}
+    copy, near, leaked = prose(1) + ".", prose(2).rsplit(" ", 1)[0] + " other.", " ".join(prose(777).split()[:12]) + " " + prose(778)
+    rows = [*texts.items(), (900, copy), (901, near), (902, leaked), (903, None)]
+    spark.createDataFrame([(*row, "en") for row in rows], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(160)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, prose(777))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    # Of equal texts the largest id stays, of similar ones the smallest.
+    assert left == {i for i in range(200) if i % 4} - {1} | {900, 903}
