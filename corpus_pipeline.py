@@ -20,7 +20,7 @@ from ratecraft.llm.decontamination import benchmark_hits
 from ratecraft.llm.exact_dedup import exact_duplicates
 from ratecraft.llm.joins import join_small, without
 from ratecraft.llm.near_dedup import near_duplicates
-from ratecraft.llm.pieces import decode_pieces, encode_pieces
+from ratecraft.llm.pieces import encode_pieces
 from ratecraft.llm.queries import tokenizer_file
 from ratecraft.session import materialise
 
@@ -89,8 +89,8 @@ def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    encoded = encode_pieces(docs, model, best=3).withColumn("ids", F.element_at("segmentations", 1))
-    return decode_pieces(encoded, model).withColumn("decoded_crc32", F.crc32(F.col("decoded").cast("binary"))).drop("decoded")
+    encoded = encode_pieces(docs, model, best=3, decoded="decoded")
+    return encoded.withColumn("decoded_crc32", F.crc32(F.col("decoded").cast("binary"))).drop("decoded")
 
 
 STAGES = [("toxicity", drop_toxic), ("exact dedup", drop_copies), ("near dedup", drop_near_copies),
