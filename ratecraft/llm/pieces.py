@@ -21,7 +21,6 @@ A null or empty text has one empty segmentation. Every input row gives one row,
 from __future__ import annotations
 
 import bisect
-import functools
 import heapq
 import itertools
 import math
@@ -274,12 +273,6 @@ def _extend(hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
     return (hashes ^ (letters.astype(np.uint64) + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15) ^ (hashes >> np.uint64(29))
 
 
-@functools.lru_cache(maxsize=1)
-def shared_segmenter(model: bytes, best: int) -> Segmenter:
-    """The segmenter of this process, so that a worker's later tasks know the words of its earlier ones."""
-    return Segmenter(model, best)
-
-
 def encode_pieces(docs: DataFrame, model: bytes, best: int = 3, doc_id: str = "doc_id", text: str = "text",
                   decoded: str | None = None) -> DataFrame:
     """One row per document: id, and ``scores`` and ``segmentations``, both best first.
@@ -288,11 +281,11 @@ def encode_pieces(docs: DataFrame, model: bytes, best: int = 3, doc_id: str = "d
     SentencePiece model file. ``decoded`` names a further column for the text that the best one decodes to.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segment = shared_segmenter(model, best)
+        segment = Segmenter(model, best)  # not kept between tasks: its words take some 200 MB
         spell = Speller(segment.processor) if decoded else None
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
                 found = segment([x or "" for x in part.column(1).to_pylist()])
                 for i in range(0, part.num_rows, 256):
                     rows = list(itertools.islice(found, 256))
