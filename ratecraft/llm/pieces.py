@@ -25,16 +25,17 @@ import heapq
 import itertools
 import math
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StringType, StructField, StructType
 
-from ratecraft.session import map_arrow
+from ratecraft.session import map_arrow, release_memory
 
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 LONGEST_SIDE_BY_SIDE = 32
 UNKNOWN_PENALTY = 10.0
 _BLANK = "▁"
@@ -274,30 +275,30 @@ def _extend(hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
 
 
 def encode_pieces(docs: DataFrame, model: bytes, best: int = 3, doc_id: str = "doc_id", text: str = "text",
-                  decoded: str | None = None) -> DataFrame:
+                  checksum: str | None = None) -> DataFrame:
     """One row per document: id, and ``scores`` and ``segmentations``, both best first.
 
     A segmentation holds piece ids as little-endian 32-bit integers. ``model`` is the content of a
-    SentencePiece model file. ``decoded`` names a further column for the text that the best one decodes to.
+    SentencePiece model file. ``checksum`` names a further column for the CRC-32 of the text that the best one decodes to.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = Segmenter(model, best)  # not kept between tasks: its words take some 200 MB
-        spell = Speller(segment.processor) if decoded else None
+        spell = Speller(segment.processor) if checksum else None
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                found = segment([x or "" for x in part.column(1).to_pylist()])
-                for i in range(0, part.num_rows, 256):
-                    rows = list(itertools.islice(found, 256))
-                    texts = [pa.array([spell(x[0][1]) for x in rows], pa.string())] if spell else []
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column(0).slice(i, 256), pa.array([[s for s, _ in x] for x in rows], pa.list_(pa.float64())),
-                         pa.array([[ids for _, ids in x] for x in rows], pa.list_(pa.binary())), *texts], schema.names)
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                rows = list(segment([x or "" for x in part.column(1).to_pylist()]))
+                sums = [pa.array([zlib.crc32(spell(x[0][1]).encode()) for x in rows], pa.int64())] if spell else []
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([[s for s, _ in x] for x in rows], pa.list_(pa.float64())),
+                     pa.array([[ids for _, ids in x] for x in rows], pa.list_(pa.binary())), *sums], schema.names)
+                del rows
+                release_memory()
 
     schema = StructType([docs.schema[doc_id], StructField("scores", ArrayType(DoubleType())),
                          StructField("segmentations", ArrayType(BinaryType()))])
-    if decoded:
-        schema.add(decoded, StringType())
+    if checksum:
+        schema.add(checksum, LongType())
     return map_arrow(docs.select(doc_id, text), encode, schema)
 
 

@@ -98,11 +98,10 @@ def best_segmentations(spark: SparkSession, tables: str, tokenizer_dir: str | No
     """Three best piece segmentations of every document, and the text that the best one decodes to."""
     with open(tokenizer_file("piece_bpe_32k.model", tokenizer_dir), "rb") as file:
         model = file.read()
-    encoded = encode_pieces(spark.read.parquet(f"{tables}/documents.parquet"), model, best=3, decoded="decoded")
+    encoded = encode_pieces(spark.read.parquet(f"{tables}/documents.parquet"), model, best=3, checksum="decoded_crc32")
     best = F.element_at("segmentations", 1)
     return encoded.select("doc_id", (F.octet_length(best) / 4).cast("long").alias("n_pieces"), "scores",
-                          F.transform("segmentations", lambda x: F.crc32(x)).alias("ids_crc32"),
-                          F.crc32(F.col("decoded").cast("binary")).alias("decoded_crc32"))
+                          F.transform("segmentations", lambda x: F.crc32(x)).alias("ids_crc32"), "decoded_crc32")
 
 
 def page_captures(spark: SparkSession, tables: str) -> DataFrame:
