@@ -89,8 +89,7 @@ def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    encoded = encode_pieces(docs, model, best=3, decoded="decoded")
-    return encoded.withColumn("decoded_crc32", F.crc32(F.col("decoded").cast("binary"))).drop("decoded")
+    return encode_pieces(docs, model, best=3, checksum="decoded_crc32")
 
 
 STAGES = [("toxicity", drop_toxic), ("exact dedup", drop_copies), ("near dedup", drop_near_copies),
