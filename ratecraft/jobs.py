@@ -25,6 +25,7 @@ from ratecraft.operators import serving as sv
 from ratecraft.operators import snapshots as sn
 from ratecraft.operators import states as st
 from ratecraft.operators import tiers as tr
+from ratecraft.plans import cancellations as cn
 from ratecraft.plans import demand as dm
 from ratecraft.plans import pickup as pk
 from ratecraft.plans import pricing as pr
@@ -553,6 +554,33 @@ def event_uplift(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> Da
     return rv.event_uplift(_lines(t), t.events, t.coefficients, cfg)
 
 
+def booked_vs_recommended(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Room rates that guests paid against the prices recommended when they booked, per hotel and month."""
+    t, cfg = _ctx(spark, tables_dir, as_of)
+    return rv.booked_vs_recommended(_lines(t), t.bookings, t.history, t.rates, t.events, t.coefficients, cfg)
+
+
+def rate_response(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """How rooms sold respond to the room rate, per hotel."""
+    t, cfg = _ctx(spark, tables_dir, as_of)
+    return rv.rate_response(_lines(t), cfg)
+
+
+def cancellation_risk(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Estimated probability of cancellation of every reservation."""
+    t, cfg = _ctx(spark, tables_dir, as_of)
+    known = cn.known_at_booking(t.bookings, t.guests, t.booking_prices, t.facilities, t.booking_room_types, t.room_types)
+    return cn.cancellation_risk(known, cfg)
+
+
+def unpriced_dates(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Future stay dates that lack an input of their price, with what is missing."""
+    from ratecraft.plans.reports import unpriced_dates as unpriced
+    t, cfg = _ctx(spark, tables_dir, as_of)
+    pace = dm.occupancy_pace(t.snapshots, t.hotel, t.room_types, t.rates, cfg)
+    return unpriced(t.snapshots, t.hotel, rt.master_room_rates(t.rates, t.room_types), pace, cfg)
+
+
 def rate_card_gaps(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Future stay dates of the pricing year missing from the pricing room type's rate card."""
     from ratecraft.plans.reports import rate_card_gaps as gaps

@@ -23,7 +23,6 @@ the row-level work stays in generated code.
 
 from __future__ import annotations
 
-import warnings
 
 import numpy as np
 import pandas as pd
@@ -132,13 +131,12 @@ POOLED_FEATURES = ("s_revpar", "s_cf_occ", "s_cf_adr_by_room", "s_no_rooms")
 
 
 def demand_tiers_pooled(scaled: DataFrame, k: int = 3, seed: int = 42,
-                        features: tuple[str, ...] = POOLED_FEATURES, max_iter: int = 40) -> DataFrame:
+                        features: tuple[str, ...] = POOLED_FEATURES) -> DataFrame:
     """One multi-feature k-means over all hotels together (portfolio-wide tiers).
 
     Uses MLlib's distributed KMeans on per-hotel scaled features; clusters are
     relabelled 1..k by ascending mean scaled RevPAR so tier 1 is the weakest demand.
-    Rows with a missing feature stay, without a tier. A fit that is still moving after
-    ``max_iter`` turns is reported with a warning.
+    Rows with a missing feature stay, without a tier. The fit runs until the centres settle.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -147,9 +145,7 @@ def demand_tiers_pooled(scaled: DataFrame, k: int = 3, seed: int = 42,
     vec = VectorAssembler(inputCols=list(features), outputCol="_features").transform(complete)
     missing = scaled.filter(" OR ".join(f"isnull({c}) OR isnan({c})" for c in features))
     model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="_cluster",
-                   maxIter=max_iter).fit(vec)
-    if model.summary.numIter >= max_iter:
-        warnings.warn(f"pooled tiers had not settled after {max_iter} turns", stacklevel=2)
+                   maxIter=2**31 - 1).fit(vec)
     assigned = model.transform(vec)
     centers = model.clusterCenters()
     order = sorted(range(len(centers)), key=lambda i: (float(centers[i][0]), i))

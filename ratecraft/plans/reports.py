@@ -3,6 +3,8 @@
 * ``price_changes``: how the last run moved each stored index against the run before.
 * ``occupancy_pickup``: occupancy gained per future stay date over the last week.
 * ``booking_lead_times``: how far ahead reservations are made, per hotel and arrival month.
+* ``rate_card_gaps``: future stay dates missing from the pricing room type's rate card.
+* ``unpriced_dates``: future stay dates that the run cannot price properly, with the missing inputs.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.config import PricingConfig
 from ratecraft.operators.history import HISTORY_KEY, history_horizon
+from ratecraft.operators.snapshots import snapshot_scope
 
 
 def price_changes(history: DataFrame, cfg: PricingConfig) -> DataFrame:
@@ -77,3 +80,34 @@ def rate_card_gaps(scope: DataFrame, rates: DataFrame, cfg: PricingConfig) -> Da
                         .alias("date_day"))
     card = rates.select("room_type_id", F.col("base_date").alias("date_day"))
     return days.join(card, ["room_type_id", "date_day"], "left_anti").select("hotel_id", "room_type_id", "date_day")
+
+
+def unpriced_dates(snapshots: DataFrame, hotel: DataFrame, master_rates: DataFrame, pace: DataFrame,
+                   cfg: PricingConfig) -> DataFrame:
+    """Each hotel's dates from the as-of date to year end that lack an input of the price, one flag per input.
+
+    ``no_snapshot``: no capture of the stay date; ``no_rate``: no master-room rate, so the price would be 0;
+    ``no_previous_year``: no capture of the same ISO week and weekday a calendar year earlier;
+    ``no_previous_week``: no week-old occupancy. Captures are reduced to the dates of a company before its
+    hotels join them.
+    """
+    day = F.col("considered_date")
+    captured = (snapshot_scope(snapshots, cfg).filter(F.col("created_date").isNotNull())
+                .select("company_id", "considered_date").distinct())
+    same_week = lambda df: df.withColumns({"_week": F.weekofyear(day), "_weekday": F.weekday(day)})
+    a_year_ago = (same_week(captured.filter(day < F.lit(cfg.year_start)))
+                  .select("company_id", "_week", "_weekday").distinct())
+    rated = master_rates.select("hotel_id", F.col("base_date").alias("considered_date")).distinct()
+    paced = (pace.filter(F.col("occupancy_rates_past").isNotNull())
+             .select("hotel_id", F.col("date_day").alias("considered_date")).distinct())
+
+    dates = same_week(hotel.select(F.col("id").alias("hotel_id"), "company_id", F.explode(
+        F.sequence(F.lit(cfg.as_of), F.lit(cfg.year_end))).alias("considered_date")))
+    inputs = {"no_snapshot": (captured, ["company_id", "considered_date"]),
+              "no_rate": (rated, ["hotel_id", "considered_date"]),
+              "no_previous_year": (a_year_ago, ["company_id", "_week", "_weekday"]),
+              "no_previous_week": (paced, ["hotel_id", "considered_date"])}
+    for flag, (found, key) in inputs.items():
+        dates = (dates.join(found.withColumn("_found", F.lit(True)), key, "left")
+                 .withColumn(flag, F.col("_found").isNull()).drop("_found"))
+    return dates.filter(" OR ".join(inputs)).select("hotel_id", "considered_date", *inputs)

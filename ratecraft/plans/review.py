@@ -1,4 +1,4 @@
-"""Looking back: how good past prices were, and what events really did to rates and rooms."""
+"""Looking back: how good past prices were, whether guests paid them, and what moved rates and rooms."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ratecraft.config import PricingConfig
 from ratecraft.functions.kpis import nightly_rate
+from ratecraft.functions.pricing import event_price
 from ratecraft.operators.bookings import eligible_bookings, stay_nights
-from ratecraft.operators.history import stored_indexes
+from ratecraft.operators.history import HISTORY_KEY, stored_indexes
 from ratecraft.operators.holidays import event_days
 from ratecraft.operators.snapshots import hotel_total
 from ratecraft.operators.states import STATE_KEY, newest
@@ -65,3 +66,70 @@ def event_uplift(lines: DataFrame, events: DataFrame, coefficients: DataFrame, c
                                            F.avg("rooms_ratio").alias("rooms_ratio"))
     return ratios.join(coefficients.select("power", "coefficient"), "power", "left").select(
         "power", "coefficient", "event_days", "adr_ratio", "rooms_ratio")
+
+
+def booked_vs_recommended(lines: DataFrame, bookings: DataFrame, history: DataFrame, rates: DataFrame,
+                          events: DataFrame, coefficients: DataFrame, cfg: PricingConfig) -> DataFrame:
+    """Mean room rate paid against the mean price recommended at booking time, per hotel and stay month.
+
+    A night's recommendation is the last stored index before its reservation was made, priced as published
+    prices are; the highest price counts where a run, the rate card or the events give several. Nights without
+    a recommendation are left out.
+
+    Reservations and runs meet in one ordered pass over each room type and stay date, not in a join of all
+    nights with all runs. Only the least and greatest index of a run can give its highest price.
+    """
+    booked = bookings.select(F.col("id").alias("booking_id"), F.col("created_date").alias("at")).filter("at IS NOT NULL")
+    nights = (stay_nights(eligible_bookings(lines), cfg)
+              .select("booking_id", "hotel_id", "room_type_id", F.col("stay_date").alias("date_day"),
+                      nightly_rate().alias("paid"))
+              .filter(F.col("paid").isNotNull()).join(booked, "booking_id").drop("booking_id"))
+    runs = stored_indexes(history).groupBy(*HISTORY_KEY, F.col("created_date").alias("at")).agg(
+        F.struct(F.min("price_index").alias("low"), F.max("price_index").alias("high")).alias("run"))
+    so_far = Window.partitionBy(*HISTORY_KEY).orderBy("at")  # rows of the same time included
+    seen = nights.unionByName(runs, allowMissingColumns=True).withColumn(
+        "run", F.last("run", ignorenulls=True).over(so_far))
+    stays = (seen.filter(F.col("paid").isNotNull() & F.col("run").isNotNull())
+             .groupBy(*HISTORY_KEY, "run.low", "run.high")
+             .agg(F.count(F.lit(1)).alias("nights"), F.sum("paid").alias("paid")))
+
+    card = rates.select("room_type_id", F.col("base_date").alias("date_day"), "base_price", "min_price", "max_price")
+    factors = (event_days(events, cfg.calendar_start, cfg.calendar_end)
+               .join(coefficients.select("power", "coefficient"), "power")
+               .select("hotel_id", F.col("day").alias("date_day"), "coefficient").distinct())
+    price = F.greatest(*[event_price(F.col(index), F.col("coefficient")) for index in ("low", "high")])
+    priced = (stays.join(card, ["room_type_id", "date_day"]).join(factors, ["hotel_id", "date_day"], "left")
+              .groupBy(*HISTORY_KEY, "low", "high", "nights", "paid").agg(F.max(price).alias("price"))
+              .filter(F.col("price").isNotNull()))
+    months = priced.groupBy("hotel_id", F.trunc("date_day", "month").alias("month")).agg(
+        F.sum("nights").alias("nights"), (F.sum("paid") / F.sum("nights")).alias("paid_rate"),
+        (F.sum(F.col("price") * F.col("nights")) / F.sum("nights")).alias("recommended_price"))
+    return months.withColumn("gap", F.try_divide("paid_rate", "recommended_price") - 1)
+
+
+def rate_response(lines: DataFrame, cfg: PricingConfig) -> DataFrame:
+    """Price elasticity of rooms sold per hotel, with its standard error, over the days before the as-of date.
+
+    Logarithms of rooms and mean room rate are compared with their means over the hotel's days of the same
+    year, month and weekday, so season and weekday play no part. Both figures are NULL where no two such days
+    differ in their rate; the error also where too few days are left to judge it.
+    """
+    nights = stay_nights(eligible_bookings(lines), cfg).filter(F.col("stay_date") < F.lit(cfg.as_of))
+    days = (nights.select("hotel_id", F.col("stay_date").alias("day"), nightly_rate().alias("rate"))
+            .groupBy("hotel_id", "day").agg(F.count(F.lit(1)).alias("rooms"), F.avg("rate").alias("adr"))
+            .filter((F.col("adr") > 0) & ~F.isnan("adr")))
+    alike = Window.partitionBy("hotel_id", F.trunc("day", "month"), F.weekday("day"))
+    apart = lambda c: F.log(c) - F.avg(F.log(c)).over(alike)
+    # Means of equal rates may differ in their last digits.
+    varies = F.max("adr").over(alike) > F.min("adr").over(alike) * (1 + 1e-12)
+    centred = days.select("hotel_id", apart("adr").alias("x"), apart("rooms").alias("y"), varies.alias("varies"),
+                          (1 / F.count(F.lit(1)).over(alike)).alias("share_of_group"))
+    hotel = Window.partitionBy("hotel_id")
+    fitted = centred.withColumn("slope", F.when(F.max("varies").over(hotel), F.try_divide(
+        F.sum(F.col("x") * F.col("y")).over(hotel), F.sum(F.col("x") * F.col("x")).over(hotel))))
+    freedom = F.count(F.lit(1)) - F.round(F.sum("share_of_group")) - 1
+    residual = F.col("y") - F.col("slope") * F.col("x")
+    return fitted.groupBy("hotel_id").agg(
+        F.count(F.lit(1)).alias("days"), F.first("slope").alias("elasticity"),
+        F.when(freedom > 0, F.sqrt(F.try_divide(
+            F.sum(residual * residual), freedom * F.sum(F.col("x") * F.col("x"))))).alias("std_error"))
