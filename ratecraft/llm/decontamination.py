@@ -1,8 +1,8 @@
 """Finds passages of benchmark items in training documents, and removes them or their documents.
 
-The windows of ``width`` consecutive words of all items go to every task as a hash set. Tasks
-hash the word windows of whole documents, look them up, and compare the words of each hit. An
-item shorter than a window is one window of its own length.
+The windows of ``width`` consecutive words of all items go to every worker as a set of hashes.
+Tasks hash the word windows of whole documents, look them up, and compare the words of each hit.
+An item shorter than a window is one window of its own length.
 
 Only ``MAX_INDEX_BYTES`` of item texts are broadcast at a time. A larger benchmark is divided
 into blocks; the documents are scanned once a block and the findings merged.
@@ -14,8 +14,8 @@ count once; an item without an id has the empty id. Repeated documents each keep
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,46 +23,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from ratecraft.llm.text import ALPHANUMERIC, blocks, scan_words, utf8, word_runs
+from ratecraft.llm.text import ALPHANUMERIC, Words, blocks, scan_words, utf8, word_runs
 from ratecraft.session import map_arrow, materialise
 
 MAX_INDEX_BYTES = 32 << 20
+KNOWN_WINDOWS = 50_000
 
 
 class WindowIndex:
-    """Word windows of benchmark items by hash, with the words themselves and the items that hold them."""
+    """Word windows of benchmark items as sorted hashes, with the items' words to verify a hit.
+
+    It takes some 30 bytes a word, and is built once and sent to the workers. What a worker adds is not sent.
+    """
 
     def __init__(self, items: list[tuple[str, str]], width: int):
-        self.windows: dict[int, dict[tuple[int, bytes], set[str]]] = defaultdict(dict)
-        self.lengths: set[int] = set()
+        self.names, self.width, self.known = [name for name, _ in items], width, {}
         data, bounds = utf8(pa.array([text for _, text in items], pa.string()))
+        parts, n_words, n_bytes = [], 0, 0
         for i, j in blocks(bounds):
             words = scan_words(data, bounds[i:j + 1], ALPHANUMERIC)
-            runs = word_runs(words.hashes, width)
-            for (name, _), a, b in zip(items[i:j], words.first[:-1].tolist(), words.first[1:].tolist()):
-                length = min(width, b - a)
-                for at in range(a, b - length + 1) if length else ():
-                    self.lengths.add(length)
-                    same_hash = self.windows[int(runs[length - 1][at])]
-                    same_hash.setdefault((length, spelled(words, at, length)), set()).add(name)
-        bits = min(27, max(16, (64 * len(self.windows)).bit_length()))
-        self.mask = np.uint64((1 << bits) - 1)
-        self.maybe = np.zeros(1 << bits, bool)
-        self.maybe[np.array(list(self.windows), np.uint64) & self.mask] = True
-
-    def find(self, words, runs: list[np.ndarray]) -> Iterator[tuple[int, int, set[str]]]:
+            runs, counts = np.stack(word_runs(words.hashes, width)), np.diff(words.first)
+            length, at = np.repeat(np.minimum(counts, width), counts), np.arange(len(words.hashes))
+            at = at[at + length <= np.repeat(words.first[1:], counts)]
+            parts.append((runs[length[at] - 1, at], at + n_words, words.starts + n_bytes, words.ends + n_bytes,
+                          words.first[:-1] + n_words, words.text))
+            n_words, n_bytes = n_words + len(words.hashes), n_bytes + len(words.text)
+        columns = [np.concatenate(x) for x in zip(*parts)] if parts else [np.zeros(0, np.uint64)] * 6
+        hashes, at, starts, ends, first, self.text = columns
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.at = hashes[order], at[order].astype(np.uint32)
+        self.starts, self.ends = starts.astype(np.uint32), ends.astype(np.uint32)
+        self.first = np.append(first, n_words).astype(np.int64)
+        self.lengths = sorted({min(width, n) for n in np.unique(np.diff(self.first)).tolist()} - {0})
+
+    @cached_property
+    def maybe(self) -> np.ndarray:
+        """Marks the low bits of all hashes, to pass over most other windows at once."""
+        marks = np.zeros(1 << min(26, max(16, (16 * len(self.hashes)).bit_length())), bool)
+        marks[self.hashes & np.uint64(len(marks) - 1)] = True
+        return marks
+
+    def holders(self, low: int) -> dict[tuple[int, bytes], set[str]]:
+        """Items by length and words of the windows whose hash stands at ``low`` and after it."""
+        if low not in self.known:
+            if len(self.known) >= KNOWN_WINDOWS:
+                self.known.clear()
+            found = self.known[low] = {}
+            for at in self.at[low:np.searchsorted(self.hashes, self.hashes[low], "right")].tolist():
+                item = int(np.searchsorted(self.first, at, "right")) - 1
+                length = min(self.width, int(self.first[item + 1] - self.first[item]))
+                found.setdefault((length, spelled(self, at, length)), set()).add(self.names[item])
+        return self.known[low]
+
+    def find(self, words: Words, runs: list[np.ndarray]) -> Iterator[tuple[int, int, set[str]]]:
         """Position, length and items of each window that occurs within one document."""
         for length in self.lengths:
             hashes = runs[length - 1]
-            places = np.flatnonzero(self.maybe[hashes & self.mask])
+            places = np.flatnonzero(self.maybe[hashes & np.uint64(len(self.maybe) - 1)])
             document = np.searchsorted(words.first, places, "right")
             places = places[places + length <= words.first[document]]
-            for at, key in zip(places.tolist(), hashes[places].tolist()):
-                if (same_hash := self.windows.get(key)) and (items := same_hash.get((length, spelled(words, at, length)))):
+            low = np.searchsorted(self.hashes, hashes[places])
+            same = self.hashes[np.minimum(low, len(self.hashes) - 1)] == hashes[places]
+            for at, key in zip(places[same].tolist(), low[same].tolist()):
+                if items := self.holders(key).get((length, spelled(words, at, length))):
                     yield at, length, items
 
 
-def spelled(words, at: int, length: int) -> bytes:
+def spelled(words: Words | WindowIndex, at: int, length: int) -> bytes:
     """The words of a window, joined by blanks."""
     return b" ".join(words.text[a:b].tobytes() for a, b in
                      zip(words.starts[at:at + length].tolist(), words.ends[at:at + length].tolist()))
@@ -98,10 +125,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 10, doc_i
 
     def scan(block: int) -> DataFrame:
         rows = items.filter(F.pmod(F.xxhash64("item", "words"), F.lit(passes)) == block).collect()  # bounded by size
-        index = docs.sparkSession.sparkContext.broadcast([tuple(x) for x in rows])
+        index = docs.sparkSession.sparkContext.broadcast(WindowIndex([tuple(x) for x in rows], width))
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            windows = WindowIndex(index.value, width)
+            windows = index.value
             for batch in batches:
                 data, bounds = utf8(batch.column(1))
                 n_words, spans, names = [], [[] for _ in range(batch.num_rows)], [set() for _ in range(batch.num_rows)]
