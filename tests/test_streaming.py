@@ -64,6 +64,26 @@ def test_snapshot_stream_late_rows_and_restart(spark):
     assert out == [(1, 200.0), (1, 400.0)]
 
 
+def test_snapshot_stream_keeps_a_year_of_stay_dates_in_one_state_entry(spark):
+    work = tempfile.mkdtemp(prefix="ratecraft-stream-")
+    landing, table, ckpt = (os.path.join(work, name) for name in ("landing", "table", "ckpt"))
+    os.makedirs(landing)
+    # Made-up captures: every day of a leap year, then a newer one without a room count for its last day.
+    days, t = [dt.date(2024, 1, 1) + dt.timedelta(n) for n in range(366)], dt.datetime
+    batches = [[(1, d, t(2023, 6, 1), None, 100.0, n, 400, 10.0, 50.0) for n, d in enumerate(days)],
+               [(1, days[-1], t(2023, 6, 2, 9, 30, 0, 123456), None, 200.0, None, 400, None, 50.0)]]
+    for i, rows in enumerate(batches):
+        staged = os.path.join(work, f"stage-{i}")
+        spark.createDataFrame(rows, S.SNAPSHOT).coalesce(1).write.parquet(staged)
+        _move_in([staged], landing)
+        query = start_latest_snapshots(spark, landing, table, ckpt)
+        query.awaitTermination()
+        assert query.recentProgress[0].stateOperators[0].numRowsTotal == 1
+    assert sorted(map(tuple, read_latest_snapshots(spark, table).collect())) == batches[0][:-1] + batches[1]
+    # A micro-batch writes the stay dates that it changed, not the whole year.
+    assert spark.read.parquet(table).count() == 367
+
+
 def test_snapshot_stream_matches_batch_after_restart(spark):
     work = tempfile.mkdtemp(prefix="ratecraft-stream-")
     landing = os.path.join(work, "landing")
