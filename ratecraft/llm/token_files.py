@@ -25,6 +25,7 @@ import os
 import re
 import string
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -113,31 +114,28 @@ class Encoder:
         return [raw[a:b] for a, b in zip([0, *ends], ends)]
 
     def _learn(self, pieces: list[str]) -> None:
+        """Keep the ids of these distinct pieces."""
         if len(self.known) > CACHED_PIECES:
             self.known, self.older = {}, self.known
-        missing = set(pieces).difference(self.known)
-        again = missing.intersection(self.older)
-        self.known.update((piece, self.older[piece]) for piece in again)
-        missing -= again
+        missing = list(filterfalse(self.known.__contains__, pieces))
+        self.known.update((piece, self.older[piece]) for piece in missing if piece in self.older)
+        missing = list(filterfalse(self.older.__contains__, missing))
         if led := list(filter(_BLANK_LED.fullmatch, missing)):
             self.known.update(zip(led, self._encode_joined(led)))
-        if rest := list(missing.difference(led)):
+        if rest := list(filterfalse(_BLANK_LED.fullmatch, missing)):
             self.known.update(zip(rest, self._encode(rest)))
 
     def _encode_block(self, data: np.ndarray, bounds: np.ndarray, whole: np.ndarray) -> list[bytes]:
         starts = piece_starts(data, bounds, whole)
         offsets = np.append(starts, len(data)).astype(np.int32)
         pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
-        distinct, number = pieces.dictionary.to_pylist(), pieces.indices.to_numpy()
+        distinct, number = pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices
         self._learn(distinct)
-        found = list(map(self.known.__getitem__, distinct))
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
-        n_ids = sizes[number]
-        ends = np.concatenate([[0], np.cumsum(n_ids)])
-        places = np.repeat((np.cumsum(sizes) - sizes)[number] - ends[:-1], n_ids) + np.arange(ends[-1])
-        ids = np.frombuffer(b"".join(found), self.dtype)[places]
-        first = ends[np.searchsorted(starts, bounds)].tolist()
-        return [ids[a:b].tobytes() for a, b in zip(first, first[1:])]
+        found = pa.array(list(map(self.known.__getitem__, distinct)), pa.large_binary()).take(number)
+        _, ends, ids = found.buffers()
+        first = np.frombuffer(ends, np.int64, len(found) + 1)[np.searchsorted(starts, bounds)].tolist()
+        ids = memoryview(ids)
+        return [bytes(ids[a:b]) for a, b in zip(first, first[1:])]
 
     def __call__(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of each text of a column; a null counts as empty."""

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ratecraft.llm import exact_dedup, near_dedup, pieces, secrets, toxicity, warc
+from ratecraft.llm import exact_dedup, near_dedup, pieces, secrets, token_files, toxicity, warc
 from ratecraft.llm.decontamination import benchmark_hits, remove_passages
 from ratecraft.llm.personal_data import find_spans, personal_data
 from ratecraft.llm.sharding import assign_shards, permute, write_shards
@@ -112,6 +112,18 @@ def test_texts_cut_into_pieces_encode_as_whole_texts():
     assert list(encoder(pa.array([None, "", " a"]))) == encoder._encode(["", "", " a"])
 
 
+def test_forgotten_pieces_and_blocks_without_text_encode_alike(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_PIECES", 50)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = Encoder(file.read(), "<u2")
+    # Made-up words, of which later texts repeat some that were forgotten.
+    for n in (0, 40, 80, 20, 120, 0, 60):
+        texts = [f"w{i} x{i}, y{i}" for i in range(n, n + 40)]
+        assert list(encoder(pa.array(texts))) == encoder._encode(texts)
+    assert list(encoder(pa.array([None, ""]))) == [b"", b""]
+    assert list(encoder(pa.array([], pa.string()))) == []
+
+
 def test_code_lengths_are_limited_and_complete():
     counts = np.array([2 ** min(i, 60) for i in range(40)])
     lengths = code_lengths(counts, 8)
