@@ -23,7 +23,7 @@ equal scores.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -100,40 +100,82 @@ class Model:
         return np.bincount(owner, self.weights[number], len(found.document)) + self.bias
 
 
-def select_features(parts: list[Sentences], toxic: np.ndarray) -> np.ndarray:
+class Labelled(NamedTuple):
+    """Texts of some documents as bytes with offsets, and whether each is toxic."""
+
+    data: np.ndarray
+    bounds: np.ndarray
+    toxic: np.ndarray
+
+
+class Counts(NamedTuple):
+    """Distinct features in order, with the number of documents and of toxic documents that have each."""
+
+    features: np.ndarray
+    docs: np.ndarray
+    toxic: np.ndarray
+
+
+def count_features(found: Sentences, toxic: np.ndarray) -> Counts:
+    document = found.document[found.owner]
+    order = np.lexsort((document, found.features))
+    features, document = found.features[order], document[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (features[1:] != features[:-1]) | (document[1:] != document[:-1])
+    return add_counts([Counts(features[new], np.ones(np.count_nonzero(new)), toxic[document[new]])])
+
+
+def add_counts(parts: list[Counts]) -> Counts:
+    features, docs, toxic = map(np.concatenate, zip(*parts))
+    features, number = np.unique(features, return_inverse=True)
+    return Counts(features, np.bincount(number, docs, len(features)), np.bincount(number, toxic, len(features)))
+
+
+def select_features(counts: Counts, share: float) -> np.ndarray:
     """Sorted hashes of the features whose documents differ from the others in their labels."""
-    distinct, marks = [], []
-    for found in parts:
-        document = found.document[found.owner]
-        order = np.lexsort((found.features, document))
-        features, document = found.features[order], document[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (features[1:] != features[:-1]) | (document[1:] != document[:-1])
-        distinct.append(features[new])
-        marks.append(toxic[document[new]])
-    features, number, n = np.unique(np.concatenate(distinct), return_inverse=True, return_counts=True)
-    share = toxic.mean()
-    excess = np.bincount(number, np.concatenate(marks), len(features)) - n * share
-    return features[(n >= LEAST_DOCS) & (np.abs(excess) >= LEAST_ERRORS * np.sqrt(n * share * (1 - share)))]
-
-
-def fit(parts: list[Sentences], toxic: np.ndarray) -> Model:
-    """Maximise the likelihood of the document labels; ``document`` in ``parts`` counts through ``toxic``."""
-    none = np.zeros(0, np.uint64)
-    share = float(toxic.mean()) if len(toxic) else 0.0
+    n, excess = counts.docs, counts.toxic - counts.docs * share
+    return counts.features[(n >= LEAST_DOCS) & (np.abs(excess) >= LEAST_ERRORS * np.sqrt(n * share * (1 - share)))]
+
+
+def learn(batches: Iterable[pa.RecordBatch]) -> Model | None:
+    """Fit to labels and texts, the two columns of ``batches``; nothing comes of no rows.
+
+    All features of all texts would take many times the memory of the texts. So these are scanned twice,
+    first to count the features and then to find the selected ones.
+    """
+    texts, counts, n_words = [], [], 0
+    for batch in batches:
+        data, bounds = utf8(batch.column(1))
+        toxic = batch.column(0).to_numpy() > 0
+        for i, j in blocks(bounds):
+            if n_words < TRAINING_WORDS:
+                texts.append(Labelled(data, bounds[i:j + 1], toxic[i:j]))
+                found = sentences(data, bounds[i:j + 1])
+                n_words += len(found.features)
+                counts.append(count_features(found, toxic[i:j]))
+                if sum(len(part.features) for part in counts[1:]) > len(counts[0].features):
+                    counts = [add_counts(counts)]
+    return fit(texts, add_counts(counts)) if texts else None
+
+
+def fit(texts: list[Labelled], counts: Counts) -> Model:
+    """Maximise the likelihood of the document labels."""
+    toxic = np.concatenate([part.toxic for part in texts])
+    share = float(toxic.mean())
     if share in (0.0, 1.0):
-        return Model(none, np.zeros(0), np.inf if share else -np.inf)
-    features = select_features(parts, toxic)
+        return Model(np.zeros(0, np.uint64), np.zeros(0), np.inf if share else -np.inf)
+    features = select_features(counts, share)
     model = Model(features, np.zeros(len(features)), 0.0)
-    known, owners, n = [], [], 0
-    for found in parts:
+    owners, numbers, documents, n, n_docs = [], [], [], 0, 0
+    for part in texts:
+        found = sentences(part.data, part.bounds)
         number, owner = model.known(found)
-        known.append(number)
-        owners.append(owner + n)
-        n += len(found.document)
-    pairs = np.unique(np.concatenate(owners) * max(1, len(features)) + np.concatenate(known))
-    owner, number = pairs // max(1, len(features)), pairs % max(1, len(features))
-    document = np.concatenate([found.document for found in parts])
+        pairs = np.unique(owner * max(1, len(features)) + number)
+        owners.append(pairs // max(1, len(features)) + n)
+        numbers.append(pairs % max(1, len(features)))
+        documents.append(found.document + n_docs)
+        n, n_docs = n + len(found.document), n_docs + len(part.toxic)
+    owner, number, document = map(np.concatenate, (owners, numbers, documents))
     weights = np.append(np.zeros(len(features)), np.log(share / max(1.0, n / len(toxic))))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
@@ -154,24 +196,14 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
               .orderBy(F.xxhash64(doc_id), doc_id, "_label").limit(TRAINING_DOCS))
     texts = join_small(docs.select(doc_id, text), sample, [doc_id]).select("_label", text)
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        toxic, parts, n_words, n_docs = [], [], 0, 0
-        for batch in batches:
-            data, bounds = utf8(batch.column(1))
-            marks = batch.column(0).to_numpy() > 0
-            for i, j in blocks(bounds):
-                if n_words < TRAINING_WORDS:
-                    found = sentences(data, bounds[i:j + 1])
-                    parts.append(found._replace(document=found.document + n_docs))
-                    toxic.append(marks[i:j])
-                    n_words, n_docs = n_words + len(found.features), n_docs + j - i
-        if parts:
-            model = fit(parts, np.concatenate(toxic))
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = learn(batches)
+        if model:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([model.features.tobytes()]), pa.array([model.weights.tobytes()]), pa.array([model.bias])],
                 ["features", "weights", "bias"])
 
-    row = map_arrow(texts.repartition(1), learn, "features binary, weights binary, bias double").first()
+    row = map_arrow(texts.repartition(1), fitted, "features binary, weights binary, bias double").first()
     if row is None:
         return Model(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
     return Model(np.frombuffer(row[0], np.uint64), np.frombuffer(row[1]), row[2])

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -247,6 +248,19 @@ def test_toxic_sentences_are_found(spark):
     assert toxicity.score(table, toxicity.train(table, table.filter("false"))).filter("score > 0").isEmpty()
 
 
+def test_toxicity_is_learned_in_little_more_memory_than_the_texts_take():
+    # "grumbleweed" is an invented insult.
+    texts = [f"{sentence(i, 600)}. {'You grumbleweed you' if i % 4 == 0 else 'Hello'}." for i in range(1500)]
+    batch = pa.record_batch({"toxic": [int(i % 4 == 0) for i in range(len(texts))], "text": texts})
+    tracemalloc.start()
+    try:
+        model = toxicity.learn([batch])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(model.features) and peak < 5 * batch.nbytes
+
+
 def test_long_clean_texts_stay_clean(spark):
     rows = [(i, f"{sentence(i, 20)}. {'You grumbleweed you' if i % 4 == 0 else sentence(i + 999, 4)}. {sentence(i + 5000, 9)}", int(i % 4 == 0))
             for i in range(800)]
